@@ -57,7 +57,7 @@ def audit_notebooks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.audit_sequences(entries, ["book_id"], weight="copies")
 
 
-def _audit_sql(source: str, key: str) -> str:
+def audit_sql(source: str, key: str) -> str:
     """DuckDB audit over ``source`` (key, line_no, ordinal rows)."""
     return f"""
 WITH p AS (SELECT {key} AS k, line_no, ordinal FROM ({source})),
@@ -76,7 +76,7 @@ SELECT k AS {key},
 FROM pm GROUP BY k"""
 
 
-AUDIT_SEQUENCES_SQL = _audit_sql(PARSED_FEED_SQL, "book_id")
+AUDIT_SEQUENCES_SQL = audit_sql(PARSED_FEED_SQL, "book_id")
 
 
 def ordinal_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,10 +13,12 @@ from ordinotes.functions.labels import sql_entry_columns
 from ordinotes.functions.lines import BOM, line_count, line_endings
 from ordinotes.operators import audit as A
 from ordinotes.operators.entries import explode_lines, parse_entries
+from ordinotes.plans.feed import audit_sql
 from ordinotes.sources import tables
 
 NOTEBOOK_COLUMNS = ["notebook_id", "owner_id", "title", "text", "updated_at"]
 
+
 # Reference SQL fragment: the lines of each row of ``{table}``'s ``text``,
 # as ``line_no`` and ``line``, kept beside the listed columns.
 def _lines_sql(table: str, columns: str) -> str:
@@ -62,13 +64,7 @@ def notebook_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.audit_sequences(notebook_entries(spark, tables_dir), ["notebook_id"])
 
 
-def _audit_from(entries_sql: str, key: str) -> str:
-    from ordinotes.plans.feed import _audit_sql
-
-    return _audit_sql(entries_sql, key)
-
-
-NOTEBOOK_AUDIT_SQL = _audit_from(NOTEBOOK_ENTRIES_SQL, "notebook_id")
+NOTEBOOK_AUDIT_SQL = audit_sql(NOTEBOOK_ENTRIES_SQL, "notebook_id")
 
 
 def notebook_text_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -87,3 +83,18 @@ def notebook_text_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.when(present, line_count(text)).cast("int").alias("n_lines"),
         F.when(present, F.length(text)).cast("int").alias("n_chars"),
     )
+
+
+# Reference SQL: one profile row per notebook.
+NOTEBOOK_TEXT_PROFILE_SQL = """
+WITH t AS (SELECT DISTINCT notebook_id, owner_id, text FROM notebooks),
+c AS (SELECT *, length(text) - length(replace(text, chr(10), '')) AS lf,
+             (length(text) - length(replace(text, chr(13) || chr(10), ''))) // 2 AS crlf FROM t)
+SELECT notebook_id, owner_id, text IS NULL AS text_null,
+       starts_with(text, chr(65279)) AS has_bom,
+       CASE WHEN text IS NULL THEN NULL WHEN lf = 0 THEN 'none' WHEN crlf = 0 THEN 'lf'
+            WHEN crlf = lf THEN 'crlf' ELSE 'mixed' END AS line_endings,
+       ends_with(text, chr(10)) AS ends_with_terminator,
+       CAST(CASE WHEN length(text) = 0 THEN 0 ELSE lf + 1 - CAST(ends_with(text, chr(10)) AS INTEGER) END AS INTEGER) AS n_lines,
+       CAST(length(text) AS INTEGER) AS n_chars
+FROM c"""
