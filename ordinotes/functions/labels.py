@@ -64,7 +64,8 @@ def ordinal_of(label: Column) -> Column:
 
 def label_for(ordinal: Column) -> Column:
     """Canonical label of an ordinal in 1..99; NULL outside that range."""
-    return F.try_element_at(_labels_array(), ordinal.cast("int"))
+    n = ordinal.cast("int")
+    return F.when(n.between(1, len(CANONICAL_LABELS)), F.try_element_at(_labels_array(), n))
 
 
 def entry_columns(line: Column) -> dict[str, Column]:
