@@ -40,13 +40,16 @@ def explode_lines(df: DataFrame, text_col: str = "text", drop_bom: bool = False)
 def collapse_copies(df: DataFrame, keys: Sequence[str], copies_col: str = "copies") -> DataFrame:
     """One row per key with the count of rows that carried it.
 
-    Rows agreeing on ``keys`` must be copies of one another; the other columns
-    are taken from any of them.
+    Rows agreeing on ``keys`` must be copies of one another, so grouping by
+    every column gives one row per key.  Grouping on the values themselves
+    (rather than taking ``first`` of each) keeps the aggregate hash-based with
+    a map-side partial step; select only the columns needed beforehand, since
+    each one is shuffled.
     """
-    rest = [c for c in df.columns if c not in keys]
-    return df.groupBy(*keys).agg(
-        *[F.first(c).alias(c) for c in rest], F.count(F.lit(1)).alias(copies_col)
-    )
+    missing = [k for k in keys if k not in df.columns]
+    if missing:
+        raise ValueError(f"key columns not in the frame: {missing}")
+    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(copies_col))
 
 
 def first_times(entries: DataFrame, upto: int = 3) -> DataFrame:

@@ -8,6 +8,8 @@ aggregation runs map-side, and every later step works on distinct lines.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,14 +26,24 @@ FEED_COLUMNS = ["book_id", "line_no", "line", "owner_id", "written_at"]
 ENTRY_COLUMNS = [*FEED_COLUMNS, "label", "note", "ordinal"]
 
 
-def distinct_lines(note_lines: DataFrame) -> DataFrame:
-    """One row per ``(book_id, line_no)`` with its five columns and ``copies``."""
-    return collapse_copies(note_lines.select(*FEED_COLUMNS), LINE_KEY)
+def distinct_lines(note_lines: DataFrame, columns: Sequence[str] = FEED_COLUMNS) -> DataFrame:
+    """One row per ``(book_id, line_no)`` with the chosen feed columns and ``copies``."""
+    return collapse_copies(note_lines.select(*_with_key(columns)), LINE_KEY)
+
+
+def feed_entries(spark: SparkSession, tables_dir: str, columns: Sequence[str] = ENTRY_COLUMNS) -> DataFrame:
+    """Distinct lines of the feed, parsed, with ``copies`` and the chosen columns.
+
+    ``columns`` may name any feed column and ``label``, ``note``, ``ordinal``;
+    the key is always included.  Parsing is a narrow step, so it runs before
+    the copies are collapsed and only the chosen columns are shuffled.
+    """
+    parsed = parse_entries(tables.note_lines(spark, tables_dir).select(*FEED_COLUMNS))
+    return collapse_copies(parsed.select(*_with_key(columns)), LINE_KEY)
 
 
-def feed_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct lines of the feed, parsed, with ``copies``."""
-    return parse_entries(distinct_lines(tables.note_lines(spark, tables_dir)))
+def _with_key(columns: Sequence[str]) -> list[str]:
+    return [*LINE_KEY, *[c for c in columns if c not in LINE_KEY]]
 
 
 # Reference SQL: the feed parsed, every delivered row kept.
@@ -53,7 +65,7 @@ PARSE_ENTRIES_SQL = PARSED_FEED_SQL
 
 def audit_notebooks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per notebook: lines, unparsed, largest ordinal, missing, repeated, out of order."""
-    entries = feed_entries(spark, tables_dir)
+    entries = feed_entries(spark, tables_dir, ["ordinal"])
     return A.audit_sequences(entries, ["book_id"], weight="copies")
 
 
@@ -81,7 +93,7 @@ AUDIT_SEQUENCES_SQL = audit_sql(PARSED_FEED_SQL, "book_id")
 
 def ordinal_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per ordinal: distinct lines carrying it and notebooks carrying it."""
-    entries = feed_entries(spark, tables_dir).where(F.col("ordinal").isNotNull())
+    entries = feed_entries(spark, tables_dir, ["ordinal"]).where(F.col("ordinal").isNotNull())
     return ordinal_counts(entries)
 
 
@@ -99,7 +111,7 @@ FROM ({PARSED_DISTINCT_SQL}) WHERE ordinal IS NOT NULL GROUP BY ordinal"""
 
 def owner_entry_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per owner: notebooks, lines, parsed lines, largest ordinal, first and last write."""
-    entries = feed_entries(spark, tables_dir)
+    entries = feed_entries(spark, tables_dir, ["owner_id", "written_at", "ordinal"])
     return entries.groupBy("owner_id").agg(
         F.countDistinct("book_id").alias("n_books"),
         F.count(F.lit(1)).alias("n_lines"),
@@ -119,7 +131,7 @@ FROM ({PARSED_DISTINCT_SQL}) GROUP BY owner_id"""
 
 def complete_notebooks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Notebooks whose entries run 1, 2, ..., n in line order with nothing else."""
-    entries = feed_entries(spark, tables_dir)
+    entries = feed_entries(spark, tables_dir, ["ordinal"])
     return A.complete_sequences(entries, ["book_id"])
 
 
@@ -132,7 +144,7 @@ HAVING bool_and(ordinal IS NOT NULL AND ordinal = pos)"""
 
 def label_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First tokens that are not recognised labels, with rows (every delivery) and notebooks."""
-    entries = feed_entries(spark, tables_dir)
+    entries = feed_entries(spark, tables_dir, ["label", "ordinal"])
     unknown = entries.where(F.col("label").isNotNull() & F.col("ordinal").isNull())
     return unknown.groupBy("label").agg(
         F.sum("copies").cast("bigint").alias("n_rows"), F.countDistinct("book_id").alias("n_books")
@@ -147,7 +159,7 @@ FROM ({PARSED_FEED_SQL}) WHERE label IS NOT NULL AND ordinal IS NULL GROUP BY la
 def normalize_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct line with its strict ``ordinal``, the leniently decoded
     ``normalized_ordinal`` and the ``variant`` of label spelling found."""
-    entries = feed_entries(spark, tables_dir)
+    entries = feed_entries(spark, tables_dir, ["line", "label", "ordinal"])
     lenient = lenient_ordinal(F.col("line"))
     return entries.select(
         "book_id",
@@ -162,7 +174,7 @@ def normalize_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_notes(spark: SparkSession, tables_dir: str, n: int = 100) -> DataFrame:
     """The ``n`` most frequent notes over distinct lines, ties by note in code-point order."""
-    entries = feed_entries(spark, tables_dir).where(F.col("note").isNotNull())
+    entries = feed_entries(spark, tables_dir, ["note"]).where(F.col("note").isNotNull())
     counts = entries.groupBy("note").agg(
         F.count(F.lit(1)).alias("n_lines"), F.countDistinct("book_id").alias("n_books")
     )
@@ -181,7 +193,7 @@ FROM c ORDER BY n_lines DESC, note ASC LIMIT 100"""
 
 def daily_entry_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per calendar day of writing: parsed entries, notebooks and owners."""
-    entries = feed_entries(spark, tables_dir)
+    entries = feed_entries(spark, tables_dir, ["owner_id", "written_at", "ordinal"])
     kept = entries.where(F.col("ordinal").isNotNull() & F.col("written_at").isNotNull())
     return kept.groupBy(F.to_date("written_at").alias("day")).agg(
         F.count(F.lit(1)).alias("n_entries"),
@@ -199,7 +211,7 @@ GROUP BY CAST(written_at AS DATE)"""
 
 def backdated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines written before some earlier-numbered line of their notebook, with ``prior_max``."""
-    lines = distinct_lines(tables.note_lines(spark, tables_dir)).select("book_id", "line_no", "owner_id", "written_at")
+    lines = distinct_lines(tables.note_lines(spark, tables_dir), ["owner_id", "written_at"])
     return backdated(lines, ["book_id"]).select("book_id", "line_no", "owner_id", "written_at", "prior_max")
 
 
@@ -212,7 +224,7 @@ SELECT book_id, line_no, owner_id, written_at, prior_max FROM w WHERE written_at
 
 def owner_writing_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each owner's writing sessions, split where 30 minutes pass without a line."""
-    lines = distinct_lines(tables.note_lines(spark, tables_dir)).select("owner_id", "book_id", "written_at")
+    lines = distinct_lines(tables.note_lines(spark, tables_dir), ["owner_id", "written_at"])
     return writing_sessions(lines, "owner_id", "written_at", 30 * 60, "book_id", "n_books")
 
 
@@ -265,7 +277,7 @@ def search_notes(spark: SparkSession, tables_dir: str, phrase: str = "CAFÉ") ->
     """Distinct lines whose note contains ``phrase``, ignoring case, width and composition."""
     if not phrase:
         raise ValueError("phrase must be a non-empty string")
-    entries = feed_entries(spark, tables_dir)
+    entries = feed_entries(spark, tables_dir, ["owner_id", "ordinal", "note"])
     return entries.where(contains_folded(F.col("note"), phrase)).select(
         "book_id", "line_no", "owner_id", "ordinal", "note"
     )
@@ -273,7 +285,7 @@ def search_notes(spark: SparkSession, tables_dir: str, phrase: str = "CAFÉ") ->
 
 def missing_notebook_ordinals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per notebook, each ordinal between 1 and its largest that no line carries."""
-    entries = feed_entries(spark, tables_dir)
+    entries = feed_entries(spark, tables_dir, ["ordinal"])
     return A.missing_ordinals(entries, ["book_id"])
 
 
@@ -285,7 +297,7 @@ SELECT book_id, ordinal FROM s WHERE NOT EXISTS (SELECT 1 FROM p WHERE p.book_id
 
 def repeated_notebook_ordinals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines whose ordinal is carried by more than one row of their notebook."""
-    lines = feed_entries(spark, tables_dir).select("book_id", "line_no", "ordinal", "note", "copies")
+    lines = feed_entries(spark, tables_dir, ["ordinal", "note"])
     return A.repeated_ordinals(lines, ["book_id"]).select(
         "book_id", "line_no", "ordinal", "note", "copies", "rows_with_ordinal"
     )
@@ -302,7 +314,7 @@ FROM l JOIN c ON l.book_id = c.book_id AND l.ordinal = c.ordinal"""
 
 def out_of_order_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines whose ordinal is below the largest ordinal on an earlier line, with ``prior_max``."""
-    lines = feed_entries(spark, tables_dir).select("book_id", "line_no", "ordinal", "note", "copies")
+    lines = feed_entries(spark, tables_dir, ["ordinal", "note"])
     return A.out_of_order_lines(lines, ["book_id"]).select(
         "book_id", "line_no", "ordinal", "note", F.col("prior_max").cast("int").alias("prior_max"), "copies"
     )
@@ -319,7 +331,7 @@ FROM w WHERE ordinal < prior_max"""
 
 def unparsed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct lines without a recognised ordinal, for review."""
-    entries = feed_entries(spark, tables_dir).where(F.col("ordinal").isNull())
+    entries = feed_entries(spark, tables_dir, ["line", "label", "ordinal"]).where(F.col("ordinal").isNull())
     return entries.select("book_id", "line_no", "line", "label", "copies")
 
 
@@ -330,7 +342,7 @@ FROM ({PARSED_FEED_SQL}) WHERE ordinal IS NULL GROUP BY book_id, line_no"""
 
 def first_three_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per notebook, the lines noted the first, second and third time."""
-    entries = first_times(feed_entries(spark, tables_dir), 3)
+    entries = first_times(feed_entries(spark, tables_dir, ["owner_id", "written_at", "ordinal", "note"]), 3)
     return entries.select("book_id", "line_no", "ordinal", "note", "owner_id", "written_at", "copies")
 
 
@@ -347,7 +359,7 @@ def note_length_quantiles(spark: SparkSession, tables_dir: str, accuracy: int =
     carried by most rows still aggregates in parallel; rank error is at most
     1/accuracy of the count.
     """
-    entries = feed_entries(spark, tables_dir).where(F.col("ordinal").isNotNull() & F.col("note").isNotNull())
+    entries = feed_entries(spark, tables_dir, ["ordinal", "note"]).where(F.col("ordinal").isNotNull() & F.col("note").isNotNull())
     q = F.percentile_approx(F.length("note"), [0.5, 0.9, 0.99], accuracy)
     return entries.groupBy("ordinal").agg(F.count(F.lit(1)).alias("n_notes"), q.alias("_q")).select(
         "ordinal", "n_notes",
@@ -359,7 +371,7 @@ def note_length_quantiles(spark: SparkSession, tables_dir: str, accuracy: int =
 
 def distinct_notes_per_owner(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
     """Per owner: exact count of lines with a note and an HyperLogLog++ estimate of distinct notes."""
-    entries = feed_entries(spark, tables_dir).where(F.col("note").isNotNull())
+    entries = feed_entries(spark, tables_dir, ["owner_id", "note"]).where(F.col("note").isNotNull())
     per_owner = entries.groupBy("owner_id").agg(
         F.count(F.lit(1)).alias("n_lines"), F.approx_count_distinct("note", rsd).alias("_approx")
     )

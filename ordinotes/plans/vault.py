@@ -113,29 +113,40 @@ class IncrementalLoader:
     def _loads(self) -> DataFrame | None:
         return _read_or_none(self.spark, f"{self.table}/loads")
 
-    def changed_files(self) -> DataFrame:
-        """``path, modification_time`` of files not loaded yet or changed since."""
-        listing = S.list_files(self.spark, self.folder).select("path", "modification_time")
-        loads = self._loads()
+    def _changed(self, listing: DataFrame, loads: DataFrame | None) -> DataFrame:
         if loads is None:
             return listing
         last = loads.groupBy("path").agg(F.max("modification_time").alias("_loaded"))
         fresh = listing.join(last, "path", "left")
         return fresh.where(F.col("_loaded").isNull() | (F.col("modification_time") > F.col("_loaded"))).drop("_loaded")
 
+    def changed_files(self) -> DataFrame:
+        """``path, modification_time`` of files not loaded yet or changed since."""
+        listing = S.list_files(self.spark, self.folder).select("path", "modification_time")
+        return self._changed(listing, self._loads())
+
     def run(self) -> int:
         """Load what changed; returns the number of files loaded (0 when none)."""
         loads = self._loads()
         last_run = loads.agg(F.max("run")).first()[0] if loads is not None else None
         run = (last_run or 0) + 1
-        changed = self.changed_files().cache()
+        # One listing serves the whole run: the frame keeps the file index it
+        # was created with, and contents are read only for the files picked.
+        raw = S.binary_files(self.spark, self.folder)
+        listing = S.files_table(raw, self.folder)
+        changed = self._changed(listing.select("path", "modification_time"), loads).cache()
         try:
-            stats = changed.agg(F.count(F.lit(1)), F.min("modification_time")).first()
+            stats = changed.agg(
+                F.count(F.lit(1)),
+                F.date_format(F.min(F.col("modification_time")), "yyyy-MM-dd HH:mm:ss.SSSSSS"),
+            ).first()
             n, oldest = stats[0], stats[1]
             if n == 0:
                 return 0
-            raw = S.list_files(self.spark, self.folder).where(F.col("modification_time") >= F.lit(oldest))
-            picked = raw.join(changed, ["path", "modification_time"], "left_semi")
+            # The bound is a constant on the source column, so the binaryFile scan
+            # skips older files before reading their bytes.
+            recent = raw.where(F.col("modificationTime") >= F.to_timestamp(F.lit(oldest)))
+            picked = S.files_table(recent, self.folder).join(changed, ["path", "modification_time"], "left_semi")
             lines = S.file_lines(picked.select("path", "content"))
             lines.write.mode("overwrite").parquet(f"{self.table}/lines/run={run}")
             changed.write.mode("overwrite").parquet(f"{self.table}/loads/run={run}")

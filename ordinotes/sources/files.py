@@ -44,11 +44,16 @@ def relative_path(path: Column, folder: str) -> Column:
     return F.when(F.startswith(bare, F.lit(prefix)), F.substring(bare, len(prefix) + 1, 1 << 30))
 
 
+def binary_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Spark's ``binaryFile`` frame over every file below ``folder``; the folder is
+    listed once, when the frame is created, and bytes are read only if selected."""
+    return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+
+
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every file below ``folder``, whatever its extension: ``path`` (relative),
     ``modification_time``, ``length`` and ``content``."""
-    raw = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-    return files_table(raw, folder)
+    return files_table(binary_files(spark, folder), folder)
 
 
 def files_table(raw: DataFrame, folder: str) -> DataFrame:

@@ -43,6 +43,8 @@ def spark():
         .config("spark.sql.warehouse.dir", f"{scratch}/warehouse")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.showConsoleProgress", "false")
+        # One machine: list folders on the driver, not in a job with a task per subfolder.
+        .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "100000")
     )
     for k, v in RECOMMENDED_CONF.items():
         builder = builder.config(k, v)
