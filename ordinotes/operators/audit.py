@@ -23,6 +23,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordinotes.operators.timeline import running_sum_blocked
+
 AUDIT_COLUMNS = ("n_lines", "n_unparsed", "max_ordinal", "n_missing", "n_duplicate", "n_out_of_order")
 
 
@@ -142,3 +144,30 @@ def complete_sequences(entries: DataFrame, keys: Sequence[str]) -> DataFrame:
         & (F.col("n_lines") > 0)
     )
     return audit.where(ok).select(*keys, F.col("n_lines").alias("n_entries"))
+
+
+RUN_COLUMNS = ("run_no", "first_line", "last_line")
+
+
+def audit_runs(entries: DataFrame, keys: Sequence[str], weight: str | None = None, restart: int = 1) -> DataFrame:
+    """Audit each run of a key's sequence, a run starting at every line whose
+    ordinal is ``restart``.
+
+    Returns ``keys, run_no, first_line, last_line`` and the audit columns.
+    ``run_no`` counts the restarts at or before the line, so lines before the
+    first restart form run 0.  Each run is audited on its own, as if it were a
+    key.  The run number is a running count computed in blocks of line numbers,
+    so a very long sequence is never sorted in one task.
+    """
+    keys = list(keys)
+    lines = weighted_lines(entries, keys, weight)
+    start = F.when(F.col("ordinal") == restart, 1).otherwise(0)
+    flagged = lines.withColumn("_start", start)
+    numbered = running_sum_blocked(flagged, keys, "line_no", "_start", "run_no").drop("_start")
+    numbered = numbered.withColumn("run_no", F.col("run_no").cast("int"))
+    run_keys = [*keys, "run_no"]
+    audit = audit_sequences(numbered, run_keys, weight="copies")
+    bounds = numbered.groupBy(*run_keys).agg(
+        F.min("line_no").cast("int").alias("first_line"), F.max("line_no").cast("int").alias("last_line")
+    )
+    return audit.join(bounds, run_keys).select(*run_keys, "first_line", "last_line", *AUDIT_COLUMNS)

@@ -5,6 +5,7 @@ Both avoid windows that hold a whole notebook or owner in one task.
 * ``prior_max_blocked`` computes "largest value on an earlier position" in two
   levels: a window inside fixed-size blocks of positions, plus the running max
   over the per-block maxima, which is a table with one row per block.
+* ``running_sum_blocked`` uses the same two levels for a running sum.
 * ``writing_sessions`` buckets times into slots as wide as the session gap.
   Two rows in one slot are always in one session, and a slot followed by an
   empty slot always ends one, so sessions can be found on the per-slot table
@@ -46,6 +47,32 @@ def prior_max_blocked(
     return joined.withColumn(out, F.greatest("_before", "_in_block")).drop(blk, "_in_block", "_before")
 
 
+def running_sum_blocked(
+    df: DataFrame,
+    keys: Sequence[str],
+    position: str,
+    value: str,
+    out: str = "running_sum",
+    block_size: int = BLOCK_SIZE,
+) -> DataFrame:
+    """Add ``out``: sum of ``value`` over rows of the same key at this position or before.
+
+    The same two levels as ``prior_max_blocked``: a running sum inside blocks of
+    ``block_size`` positions, plus the sum of all earlier blocks, taken from a
+    table with one row per block.  Positions must be integral.
+    """
+    keys = list(keys)
+    blk = "_block"
+    b = df.withColumn(blk, F.floor(F.col(position) / block_size))
+    inner = Window.partitionBy(*keys, blk).orderBy(position).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    b = b.withColumn("_in_block", F.sum(value).over(inner))
+    blocks = b.groupBy(*keys, blk).agg(F.sum(value).alias("_block_sum"))
+    earlier = Window.partitionBy(*keys).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select(*keys, blk, F.coalesce(F.sum("_block_sum").over(earlier), F.lit(0)).alias("_before"))
+    joined = b.join(blocks, [*keys, blk], "inner")
+    return joined.withColumn(out, F.col("_before") + F.col("_in_block")).drop(blk, "_in_block", "_before")
+
+
 def backdated(df: DataFrame, keys: Sequence[str], position: str = "line_no", ts: str = "written_at") -> DataFrame:
     """Rows written strictly earlier than some row at a smaller position, with ``prior_max``."""
     timed = df.where(F.col(ts).isNotNull())

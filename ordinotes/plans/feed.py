@@ -91,6 +91,36 @@ FROM pm GROUP BY k"""
 AUDIT_SEQUENCES_SQL = audit_sql(PARSED_FEED_SQL, "book_id")
 
 
+def sequence_run_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per notebook and run, a run starting at each 第一次 line: its first and last
+    line and its own audit, every delivered row counted.
+
+    A notebook whose labels restart every 99 lines is audited as a series of
+    sequences rather than one with mostly repeated and misplaced entries.
+    """
+    entries = feed_entries(spark, tables_dir, ["ordinal"])
+    return A.audit_runs(entries, ["book_id"], weight="copies")
+
+
+SEQUENCE_RUN_AUDIT_SQL = f"""
+WITH p AS (SELECT book_id, line_no, ordinal FROM ({PARSED_FEED_SQL})),
+s AS (SELECT DISTINCT book_id, line_no, CASE WHEN ordinal = 1 THEN 1 ELSE 0 END AS st FROM p),
+r AS (SELECT book_id, line_no,
+             CAST(sum(st) OVER (PARTITION BY book_id ORDER BY line_no ROWS UNBOUNDED PRECEDING) AS INTEGER) AS run_no
+      FROM s),
+q AS (SELECT p.book_id, r.run_no, p.line_no, p.ordinal FROM p JOIN r USING (book_id, line_no)),
+pm AS (SELECT *, max(ordinal) OVER (PARTITION BY book_id, run_no ORDER BY line_no
+                                    RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior FROM q)
+SELECT book_id, run_no, CAST(min(line_no) AS INTEGER) AS first_line, CAST(max(line_no) AS INTEGER) AS last_line,
+       CAST(count(*) AS BIGINT) AS n_lines,
+       CAST(count(*) FILTER (WHERE ordinal IS NULL) AS BIGINT) AS n_unparsed,
+       CAST(max(ordinal) AS INTEGER) AS max_ordinal,
+       CAST(coalesce(max(ordinal), 0) - count(DISTINCT ordinal) AS BIGINT) AS n_missing,
+       CAST(count(ordinal) - count(DISTINCT ordinal) AS BIGINT) AS n_duplicate,
+       CAST(count(*) FILTER (WHERE ordinal < prior) AS BIGINT) AS n_out_of_order
+FROM pm GROUP BY book_id, run_no"""
+
+
 def ordinal_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per ordinal: distinct lines carrying it and notebooks carrying it."""
     entries = feed_entries(spark, tables_dir, ["ordinal"]).where(F.col("ordinal").isNotNull())

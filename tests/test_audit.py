@@ -152,3 +152,26 @@ def test_hot_key_stays_exact(spark):
     # After the first run every line with ordinal < 99 is below an earlier 99.
     assert n_ooo == sum(1 for i in range(99, 20_000) if (i % 99) + 1 < 99)
     assert n_restarts > 0
+
+
+def test_audit_runs_match_brute_force(spark):
+    rows = _random_rows(7)
+    # Restarts at 1 every 10 lines in one key, and lines before the first restart in another.
+    rows += [("runs", i + 1, (i % 10) + 1) for i in range(95)]
+    rows += [("late_start", 1, 3), ("late_start", 2, None), ("late_start", 3, 1), ("late_start", 4, 2)]
+    got = {
+        (r["key"], r["run_no"]): (r["first_line"], r["last_line"], *[r[c] for c in A.AUDIT_COLUMNS])
+        for r in A.audit_runs(spark.createDataFrame(rows, SCHEMA), ["key"]).collect()
+    }
+    want = {}
+    for k, v in _by_key(rows).items():
+        starts = sorted({line for line, o in v if o == 1})
+        runs = {}
+        for line, o in v:
+            runs.setdefault(sum(1 for s in starts if s <= line), []).append((line, o))
+        for run_no, members in runs.items():
+            lines = [line for line, _ in members]
+            want[(k, run_no)] = (min(lines), max(lines), *brute_audit(members))
+    assert got == want
+    assert got[("runs", 10)][2:] == (5, 0, 5, 0, 0, 0)
+    assert got[("late_start", 0)][:2] == (1, 2)

@@ -16,6 +16,7 @@ from oracle import assert_same
 JOBS = {
     "parse": (feed.parse_note_lines, feed.PARSE_ENTRIES_SQL),
     "audit": (feed.audit_notebooks, feed.AUDIT_SEQUENCES_SQL),
+    "run_audit": (feed.sequence_run_audit, feed.SEQUENCE_RUN_AUDIT_SQL),
     "ordinal_histogram": (feed.ordinal_histogram, feed.ORDINAL_HISTOGRAM_SQL),
     "owner_entry_stats": (feed.owner_entry_stats, feed.OWNER_ENTRY_STATS_SQL),
     "complete": (feed.complete_notebooks, feed.COMPLETE_NOTEBOOKS_SQL),

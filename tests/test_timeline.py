@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
-from ordinotes.operators.timeline import backdated, prior_max_blocked, writing_sessions
+from ordinotes.operators.timeline import backdated, prior_max_blocked, running_sum_blocked, writing_sessions
 
 T0 = dt.datetime(2025, 3, 1, 8, 0, 0)
 
@@ -23,6 +23,18 @@ def test_prior_max_blocked_matches_brute_force(spark):
         assert got[(k, pos)] == (max(earlier) if earlier else None)
 
 
+def test_running_sum_blocked_matches_brute_force(spark):
+    rnd = random.Random(12)
+    rows = []
+    for k in range(4):
+        for pos in rnd.sample(range(1, 500), 150):
+            rows.append((k, pos, rnd.choice([0, 0, 1, 3])))
+    df = spark.createDataFrame(rows, "k int, pos int, v int")
+    got = {(r["k"], r["pos"]): r["s"] for r in running_sum_blocked(df, ["k"], "pos", "v", "s", block_size=16).collect()}
+    for k, pos, _ in rows:
+        assert got[(k, pos)] == sum(v for kk, p, v in rows if kk == k and p <= pos)
+
+
 def test_backdated(spark):
     rows = [
         (1, 1, T0), (1, 2, T0 + dt.timedelta(hours=1)), (1, 3, T0 + dt.timedelta(minutes=30)),
