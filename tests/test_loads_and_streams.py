@@ -105,14 +105,17 @@ def _stream_run(spark, scratch_dir, start):
     for chunk in _feed_rows():
         all_rows += chunk
         spark.createDataFrame(chunk, FEED).write.mode("append").parquet(landing)
-        start(S.feed_stream(spark, landing, max_files_per_trigger=1), base).awaitTermination()
+        started = start(S.feed_stream(spark, landing, max_files_per_trigger=1), base)
+        for query in started if isinstance(started, list) else [started]:
+            query.awaitTermination()
     return base, spark.createDataFrame(all_rows, FEED)
 
 
 def test_stream_entries_each_line_once(spark, scratch_dir):
     base, rows = _stream_run(spark, scratch_dir, lambda s, b: S.stream_entries(s, f"{b}/entries", f"{b}/cp"))
-    got = loads.entries_table(spark, f"{base}/entries")
+    got = spark.read.parquet(f"{base}/entries")
     want = parse_entries(rows.dropDuplicates(["book_id", "line_no"])).select(*feed.ENTRY_COLUMNS)
+    assert got.count() == 7
     assert _rows(got, feed.ENTRY_COLUMNS[:3]) == _rows(want, feed.ENTRY_COLUMNS[:3])
 
 
