@@ -23,7 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordinotes.operators.timeline import running_sum_blocked
+from ordinotes.operators.timeline import prior_max_blocked, running_sum_blocked
 
 AUDIT_COLUMNS = ("n_lines", "n_unparsed", "max_ordinal", "n_missing", "n_duplicate", "n_out_of_order")
 
@@ -66,15 +66,38 @@ def with_prior_max(lines: DataFrame, keys: Sequence[str], summary: DataFrame | N
     return joined.withColumn("prior_max", prior_max(F.col("firsts"), F.col("line_no")))
 
 
-def audit_sequences(entries: DataFrame, keys: Sequence[str], weight: str | None = None) -> DataFrame:
+def with_prior_max_blocked(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``prior_max``, ``max_ordinal`` and ``n_distinct`` to each row of ``lines``
+    without assuming a small ordinal range.
+
+    ``prior_max`` comes from a running maximum in blocks of line numbers, and
+    the per-key figures from counting rows per ordinal; neither keeps more
+    than a block of lines, or one key's summary row, together.
+    """
+    keys = list(keys)
+    rows = prior_max_blocked(lines, keys, "line_no", "ordinal", "prior_max")
+    per_ordinal = lines.where(F.col("ordinal").isNotNull()).groupBy(*keys, "ordinal").agg(F.count(F.lit(1)).alias("_n"))
+    summary = per_ordinal.groupBy(*keys).agg(
+        F.max("ordinal").alias("max_ordinal"), F.count(F.lit(1)).alias("n_distinct")
+    )
+    return rows.join(summary, keys, "left")
+
+
+def audit_sequences(
+    entries: DataFrame, keys: Sequence[str], weight: str | None = None, bounded_ordinals: bool = True
+) -> DataFrame:
     """One row per key: ``n_lines, n_unparsed, max_ordinal, n_missing, n_duplicate, n_out_of_order``.
 
     ``entries`` needs ``keys``, ``line_no`` and ``ordinal``.  Every row counts;
-    pass ``weight`` when rows already stand for several copies.
+    pass ``weight`` when rows already stand for several copies.  With
+    ``bounded_ordinals`` (ordinals from 1..99) the largest earlier ordinal is
+    looked up in a per-key array of first lines, one entry per ordinal; pass
+    False when ordinals may take any value, which uses a blocked running
+    maximum instead.
     """
     keys = list(keys)
     lines = weighted_lines(entries, keys, weight)
-    rows = with_prior_max(lines, keys)
+    rows = with_prior_max(lines, keys) if bounded_ordinals else with_prior_max_blocked(lines, keys)
     copies = F.col("copies")
     ordinal = F.col("ordinal")
     per_key = rows.groupBy(*keys).agg(

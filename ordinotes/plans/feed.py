@@ -121,6 +121,31 @@ SELECT book_id, run_no, CAST(min(line_no) AS INTEGER) AS first_line, CAST(max(li
 FROM pm GROUP BY book_id, run_no"""
 
 
+def lenient_audit_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The notebook audit over leniently decoded ordinals, every delivered row counted.
+
+    A label such as 第3次, 第３次, 第贰次, 第两次 or 第三回 counts as its number, as
+    ``normalize_labels`` decodes it; numbers below 1 and lines without a label
+    count as unparsed.  Decoded numbers are not limited to 1..99, so the audit
+    runs without the small-range lookup.
+    """
+    parsed = parse_entries(tables.note_lines(spark, tables_dir).select("book_id", "line_no", "line"))
+    decoded = F.coalesce(F.col("ordinal"), lenient_ordinal(F.col("line")))
+    rows = parsed.select("book_id", "line_no", F.when(decoded >= 1, decoded).alias("ordinal"))
+    return A.audit_sequences(rows, ["book_id"], bounded_ordinals=False)
+
+
+def repeated_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of the feed delivered more than once: ``book_id, line_no, owner_id, copies``."""
+    lines = distinct_lines(tables.note_lines(spark, tables_dir), ["owner_id"])
+    return lines.where(F.col("copies") > 1).select("book_id", "line_no", "owner_id", F.col("copies").cast("bigint"))
+
+
+REPEATED_DELIVERIES_SQL = """
+SELECT book_id, line_no, any_value(owner_id) AS owner_id, CAST(count(*) AS BIGINT) AS copies
+FROM note_lines GROUP BY book_id, line_no HAVING count(*) > 1"""
+
+
 def ordinal_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per ordinal: distinct lines carrying it and notebooks carrying it."""
     entries = feed_entries(spark, tables_dir, ["ordinal"]).where(F.col("ordinal").isNotNull())

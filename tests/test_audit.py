@@ -80,14 +80,22 @@ def _random_rows(seed: int, n_keys: int = 30):
 
 
 @pytest.mark.parametrize("seed", [1, 2, 3])
-def test_audit_matches_brute_force(spark, seed):
+@pytest.mark.parametrize("bounded", [True, False])
+def test_audit_matches_brute_force(spark, seed, bounded):
     rows = _random_rows(seed)
     df = spark.createDataFrame(rows, SCHEMA).repartition(5)
-    got = {r["key"]: tuple(r[c] for c in A.AUDIT_COLUMNS) for r in A.audit_sequences(df, ["key"]).collect()}
+    got = {r["key"]: tuple(r[c] for c in A.AUDIT_COLUMNS) for r in A.audit_sequences(df, ["key"], bounded_ordinals=bounded).collect()}
     want = {k: brute_audit(v) for k, v in _by_key(rows).items()}
     assert got == want
 
 
+def test_unbounded_audit_with_large_ordinals(spark):
+    rows = [("a", 1, 1), ("a", 2, 5000), ("a", 3, 106), ("a", 3000, 2), ("b", 1, None), ("b", 2, 123456)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    got = {r["key"]: tuple(r[c] for c in A.AUDIT_COLUMNS) for r in A.audit_sequences(df, ["key"], bounded_ordinals=False).collect()}
+    assert got == {k: brute_audit(v) for k, v in _by_key(rows).items()}
+
+
 def test_audit_weights_equal_copies(spark):
     rows = _random_rows(4)
     plain = A.audit_sequences(spark.createDataFrame(rows, SCHEMA), ["key"])

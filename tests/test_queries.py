@@ -3,6 +3,11 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
+
+from ordinotes.functions.numerals import lenient_ordinal
+from ordinotes.operators.audit import AUDIT_COLUMNS
+from ordinotes.operators.entries import parse_entries
 
 from ordinotes.plans import feed, loads, notebooks
 from ordinotes.plans import vault as vault_jobs
@@ -11,12 +16,14 @@ from ordinotes.sources import tables
 from ordinotes.sources.files import read_lines
 
 from oracle import assert_same
+from test_audit import brute_audit
 
 # (job, reference SQL): jobs that take (spark, tables_dir) and return their result.
 JOBS = {
     "parse": (feed.parse_note_lines, feed.PARSE_ENTRIES_SQL),
     "audit": (feed.audit_notebooks, feed.AUDIT_SEQUENCES_SQL),
     "run_audit": (feed.sequence_run_audit, feed.SEQUENCE_RUN_AUDIT_SQL),
+    "repeated_deliveries": (feed.repeated_deliveries, feed.REPEATED_DELIVERIES_SQL),
     "ordinal_histogram": (feed.ordinal_histogram, feed.ORDINAL_HISTOGRAM_SQL),
     "owner_entry_stats": (feed.owner_entry_stats, feed.OWNER_ENTRY_STATS_SQL),
     "complete": (feed.complete_notebooks, feed.COMPLETE_NOTEBOOKS_SQL),
@@ -72,3 +79,16 @@ def test_vault_folder(spark, small_dir, odd_dir, scratch_dir, which):
     assert_same(vault_jobs.audit_folder(spark, folder), d, vault_jobs.NOTE_FILES_AUDIT_SQL)
     assert_same(vault_jobs.profile_files(files), d, vault_jobs.NOTE_FILE_PROFILE_SQL)
     assert_same(vault_jobs.normalize_files(files, f"{scratch_dir}/clean"), d, vault_jobs.NORMALIZE_NOTE_FILES_SQL)
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_lenient_audit_matches_brute_force(spark, small_dir, odd_dir, which):
+    d = small_dir if which == "small" else odd_dir
+    decoded = F.coalesce(F.col("ordinal"), lenient_ordinal(F.col("line")))
+    rows = parse_entries(tables.note_lines(spark, d)).select("book_id", "line_no", decoded.alias("n")).collect()
+    by_book = {}
+    for r in rows:
+        by_book.setdefault(r["book_id"], []).append((r["line_no"], r["n"] if r["n"] is not None and r["n"] >= 1 else None))
+    want = {k: brute_audit(v) for k, v in by_book.items()}
+    got = {r["book_id"]: tuple(r[c] for c in AUDIT_COLUMNS) for r in feed.lenient_audit_sequences(spark, d).collect()}
+    assert got == want
