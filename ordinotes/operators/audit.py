@@ -76,7 +76,8 @@ def with_prior_max_blocked(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     keys = list(keys)
     rows = prior_max_blocked(lines, keys, "line_no", "ordinal", "prior_max")
-    per_ordinal = lines.where(F.col("ordinal").isNotNull()).groupBy(*keys, "ordinal").agg(F.count(F.lit(1)).alias("_n"))
+    # The summary is taken from ``rows`` so it shares their shuffle of ``lines``.
+    per_ordinal = rows.where(F.col("ordinal").isNotNull()).groupBy(*keys, "ordinal").agg(F.count(F.lit(1)).alias("_n"))
     summary = per_ordinal.groupBy(*keys).agg(
         F.max("ordinal").alias("max_ordinal"), F.count(F.lit(1)).alias("n_distinct")
     )

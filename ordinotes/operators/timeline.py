@@ -33,18 +33,22 @@ def prior_max_blocked(
     """Add ``out``: max of ``value`` over rows of the same key with a smaller ``position``.
 
     Positions must be integral.  Rows with equal position do not see each
-    other; NULL values are ignored.
+    other; NULL values are ignored.  The block maxima come from a window over
+    the same partitioning as the in-block maximum, so every later branch
+    grows from one shuffle, which Spark reuses rather than recomputing its
+    input.
     """
     keys = list(keys)
     blk = "_block"
     b = df.withColumn(blk, F.floor(F.col(position) / block_size))
-    inner = Window.partitionBy(*keys, blk).orderBy(position).rangeBetween(Window.unboundedPreceding, -1)
-    b = b.withColumn("_in_block", F.max(value).over(inner))
-    blocks = b.groupBy(*keys, blk).agg(F.max(value).alias("_block_max"))
+    part = Window.partitionBy(*keys, blk)
+    inner = part.orderBy(position).rangeBetween(Window.unboundedPreceding, -1)
+    b = b.withColumn("_in_block", F.max(value).over(inner)).withColumn("_block_max", F.max(value).over(part))
+    blocks = b.select(*keys, blk, "_block_max").distinct()
     earlier = Window.partitionBy(*keys).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.select(*keys, blk, F.max("_block_max").over(earlier).alias("_before"))
     joined = b.join(blocks, [*keys, blk], "inner")
-    return joined.withColumn(out, F.greatest("_before", "_in_block")).drop(blk, "_in_block", "_before")
+    return joined.withColumn(out, F.greatest("_before", "_in_block")).drop(blk, "_in_block", "_block_max", "_before")
 
 
 def running_sum_blocked(

@@ -132,7 +132,10 @@ def lenient_audit_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     parsed = parse_entries(tables.note_lines(spark, tables_dir).select("book_id", "line_no", "line"))
     decoded = F.coalesce(F.col("ordinal"), lenient_ordinal(F.col("line")))
     rows = parsed.select("book_id", "line_no", F.when(decoded >= 1, decoded).alias("ordinal"))
-    return A.audit_sequences(rows, ["book_id"], bounded_ordinals=False)
+    # The audit reads its rows in several branches; checkpointing the narrow
+    # weighted rows (to the session's checkpoint folder) decodes each line once.
+    weighted = A.weighted_lines(rows, ["book_id"]).checkpoint(eager=True)
+    return A.audit_sequences(weighted, ["book_id"], weight="copies", bounded_ordinals=False)
 
 
 def repeated_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
