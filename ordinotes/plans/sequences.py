@@ -7,7 +7,6 @@ steps serve every source that can be brought to that shape.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ordinotes.operators import audit as A
 from ordinotes.operators.entries import first_times, parse_entries

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordinotes.functions.labels import sql_entry_columns
-from ordinotes.functions.lines import BOM, line_count, line_endings, strip_bom
+from ordinotes.functions.lines import line_count, line_endings, strip_bom
 from ordinotes.operators import audit as A
 from ordinotes.operators.entries import parse_entries
 from ordinotes.plans.feed import audit_sql
