@@ -25,6 +25,7 @@ JOBS = {
     "sequence_run_audit": feed.sequence_run_audit,
     "lenient_audit_sequences": feed.lenient_audit_sequences,
     "repeated_deliveries": feed.repeated_deliveries,
+    "notebook_activity": feed.notebook_activity,
     "ordinal_histogram": feed.ordinal_histogram,
     "owner_entry_stats": feed.owner_entry_stats,
     "complete_notebooks": feed.complete_notebooks,

@@ -149,6 +149,35 @@ SELECT book_id, line_no, any_value(owner_id) AS owner_id, CAST(count(*) AS BIGIN
 FROM note_lines GROUP BY book_id, line_no HAVING count(*) > 1"""
 
 
+def notebook_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per notebook: distinct lines, lines with a write time, first and last write,
+    days with a write, and lines per such day, to spot stalled or bursty notebooks."""
+    lines = distinct_lines(tables.note_lines(spark, tables_dir), ["written_at"])
+    written = F.col("written_at")
+    per_book = lines.groupBy("book_id").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count(written).alias("n_written"),
+        F.min(written).alias("first_written"),
+        F.max(written).alias("last_written"),
+        F.countDistinct(F.to_date(written)).alias("active_days"),
+    )
+    per_day = F.when(F.col("active_days") > 0, F.col("n_written") / F.col("active_days"))
+    return per_book.select(
+        "book_id", "n_lines", "n_written", "first_written", "last_written", "active_days",
+        per_day.cast("double").alias("lines_per_active_day"),
+    )
+
+
+NOTEBOOK_ACTIVITY_SQL = """
+WITH d AS (SELECT DISTINCT book_id, line_no, written_at FROM note_lines)
+SELECT book_id, CAST(count(*) AS BIGINT) AS n_lines, CAST(count(written_at) AS BIGINT) AS n_written,
+       min(written_at) AS first_written, max(written_at) AS last_written,
+       CAST(count(DISTINCT CAST(written_at AS DATE)) AS BIGINT) AS active_days,
+       CASE WHEN count(DISTINCT CAST(written_at AS DATE)) > 0
+            THEN CAST(count(written_at) AS DOUBLE) / count(DISTINCT CAST(written_at AS DATE)) END AS lines_per_active_day
+FROM d GROUP BY book_id"""
+
+
 def ordinal_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per ordinal: distinct lines carrying it and notebooks carrying it."""
     entries = feed_entries(spark, tables_dir, ["ordinal"]).where(F.col("ordinal").isNotNull())

@@ -24,6 +24,7 @@ JOBS = {
     "audit": (feed.audit_notebooks, feed.AUDIT_SEQUENCES_SQL),
     "run_audit": (feed.sequence_run_audit, feed.SEQUENCE_RUN_AUDIT_SQL),
     "repeated_deliveries": (feed.repeated_deliveries, feed.REPEATED_DELIVERIES_SQL),
+    "notebook_activity": (feed.notebook_activity, feed.NOTEBOOK_ACTIVITY_SQL),
     "ordinal_histogram": (feed.ordinal_histogram, feed.ORDINAL_HISTOGRAM_SQL),
     "owner_entry_stats": (feed.owner_entry_stats, feed.OWNER_ENTRY_STATS_SQL),
     "complete": (feed.complete_notebooks, feed.COMPLETE_NOTEBOOKS_SQL),
