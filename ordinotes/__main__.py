@@ -26,6 +26,7 @@ JOBS = {
     "lenient_audit_sequences": feed.lenient_audit_sequences,
     "repeated_deliveries": feed.repeated_deliveries,
     "notebook_activity": feed.notebook_activity,
+    "owner_label_habits": feed.owner_label_habits,
     "ordinal_histogram": feed.ordinal_histogram,
     "owner_entry_stats": feed.owner_entry_stats,
     "complete_notebooks": feed.complete_notebooks,

@@ -178,6 +178,19 @@ SELECT book_id, CAST(count(*) AS BIGINT) AS n_lines, CAST(count(written_at) AS B
 FROM d GROUP BY book_id"""
 
 
+def owner_label_habits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per owner and label spelling (``canonical``, ``arabic``, ``fullwidth``,
+    ``financial``, ``spaced``, ``hui``, ``no_ci``, ``chinese``): distinct lines and
+    notebooks, to find owners or devices that write non-canonical labels.
+    Lines with no label of the form 第...次 at all are left out."""
+    entries = feed_entries(spark, tables_dir, ["owner_id", "line", "ordinal"])
+    variant = label_variant(F.col("line"), F.col("ordinal"))
+    kept = entries.select("owner_id", "book_id", variant.alias("variant")).where(F.col("variant").isNotNull())
+    return kept.groupBy("owner_id", "variant").agg(
+        F.count(F.lit(1)).alias("n_lines"), F.countDistinct("book_id").alias("n_books")
+    )
+
+
 def ordinal_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per ordinal: distinct lines carrying it and notebooks carrying it."""
     entries = feed_entries(spark, tables_dir, ["ordinal"]).where(F.col("ordinal").isNotNull())

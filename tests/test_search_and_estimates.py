@@ -8,6 +8,7 @@ import unicodedata
 import pytest
 from pyspark.sql import functions as F
 
+from ordinotes.functions.numerals import label_variant
 from ordinotes.functions.text import contains_folded, fold
 from ordinotes.plans import feed
 
@@ -85,3 +86,18 @@ def test_distinct_notes_per_owner_close_to_exact(spark, small_dir):
         distinct = len(set(notes))
         assert approx <= n_lines
         assert abs(approx - distinct) <= max(2, 0.05 * distinct)
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_owner_label_habits_tally(spark, small_dir, odd_dir, which):
+    d = small_dir if which == "small" else odd_dir
+    got = {(r["owner_id"], r["variant"]): (r["n_lines"], r["n_books"]) for r in feed.owner_label_habits(spark, d).collect()}
+    lines = feed.feed_entries(spark, d, ["owner_id", "line", "ordinal"])
+    per_line = lines.select("owner_id", "book_id", label_variant(F.col("line"), F.col("ordinal")).alias("v")).collect()
+    tally = {}
+    for r in per_line:
+        if r["v"] is not None:
+            n, books = tally.get((r["owner_id"], r["v"]), (0, set()))
+            tally[(r["owner_id"], r["v"])] = (n + 1, books | {r["book_id"]})
+    assert got == {k: (n, len(b)) for k, (n, b) in tally.items()}
+    assert {v for _, v in got} <= {"canonical", "arabic", "fullwidth", "financial", "spaced", "hui", "no_ci", "chinese"}
