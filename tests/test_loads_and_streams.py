@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 import time
 
 from pyspark.sql import functions as F
 
+from ordinotes.functions.labels import canonical_label
 from ordinotes.operators import audit as A
 from ordinotes.operators.entries import parse_entries
 from ordinotes.plans import feed, loads
@@ -132,6 +134,35 @@ def test_stream_audit_matches_batch(spark, scratch_dir):
     assert got == want
 
 
+def test_stream_audit_late_lines_reflag_earlier_rows(spark, scratch_dir):
+    # Made-up deliveries: lines of a few notebooks in shuffled order, with copies,
+    # gaps, unlabeled lines and lines that arrive after later lines were audited.
+    rng = random.Random(7)
+    rows = []
+    for book in range(1, 6):
+        for line_no in range(1, 26):
+            pick = rng.random()
+            if pick < 0.1:
+                line = "plain text"
+            elif pick < 0.15:
+                line = None
+            else:
+                line = f"{canonical_label(rng.randint(1, 12))} n{line_no}"
+            rows.append((book, line_no, line, book, T0))
+    rows += rng.sample(rows, 15)
+    rng.shuffle(rows)
+    landing, base = f"{scratch_dir}/landing", f"{scratch_dir}/state"
+    for i in range(0, len(rows), 24):
+        spark.createDataFrame(rows[i : i + 24], FEED).coalesce(1).write.mode("append").parquet(landing)
+        if i % 48 == 0:
+            S.stream_audit_sequences(S.feed_stream(spark, landing, max_files_per_trigger=1), base, f"{base}/cp").awaitTermination()
+    S.stream_audit_sequences(S.feed_stream(spark, landing, max_files_per_trigger=1), base, f"{base}/cp").awaitTermination()
+    got = _rows(S.audit_table(spark, base), ["book_id", *A.AUDIT_COLUMNS])
+    want = _rows(A.audit_sequences(parse_entries(spark.createDataFrame(rows, FEED)), ["book_id"]), ["book_id", *A.AUDIT_COLUMNS])
+    assert got == want
+    assert sum(r[-1] for r in got) > 0
+
+
 def test_daily_entries_watermark_drops_late_lines(spark, scratch_dir):
     landing, out, cp = f"{scratch_dir}/landing", f"{scratch_dir}/days", f"{scratch_dir}/cp"
 
