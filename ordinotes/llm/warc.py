@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, EqualTo, Filter, In, InputPartition
 
+from ordinotes.llm.store import stage
+
 END = "\r\n"
 #: Columns of the reader and the headers they come from.
 HEADERS = {
@@ -171,6 +173,8 @@ def archive_pages(pages: DataFrame, path: str, smallest: int = 1000) -> None:
     html = F.coalesce("html", F.lit(""))
     sized = pages.select("page_id", "url", html.alias("html"), F.octet_length(html).cast("long").alias("n"), F.sha1(html).alias("digest"))
     copies = sized.where(F.col("n") >= smallest).groupBy("digest", "n").agg(F.max("page_id").alias("kept"), F.count("*").alias("copies")).where("copies > 1").drop("copies")
+    # Written first, a small table of copies is joined without moving the pages.
+    copies = stage(copies, "archive-copies")
     joined = sized.join(copies, ["digest", "n"], "left")
     revisit = F.col("kept").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("kept"))
     name = lambda c: F.concat(F.lit("<urn:page:"), F.col(c).cast("string"), F.lit(">"))
