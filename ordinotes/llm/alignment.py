@@ -136,7 +136,8 @@ def delete_shared_blocks(docs: DataFrame, shortest: int = BLOCK_CHARS) -> DataFr
     spans = stage(blocks.groupBy("row").agg(F.sort_array(F.collect_set(F.struct("from", "to"))).alias("spans")), "align-spans")
 
     deleted = lambda i: F.exists("spans", lambda s: (s["from"] <= i) & (i < s["to"]))
-    out = keyed.join(spans, "row", "left").withColumn("spans", F.coalesce("spans", F.array().cast("array<struct<from:int,to:int>>")))
+    # Both sides grow with the corpus, so neither is to be broadcast at any size.
+    out = keyed.join(spans.hint("merge"), "row", "left").withColumn("spans", F.coalesce("spans", F.array().cast("array<struct<from:int,to:int>>")))
     kept = F.when(F.size("spans") == 0, F.array(F.col("text"))).otherwise(F.filter(lines, lambda x, i: ~deleted(i)))
     n_lines = F.coalesce(F.size(lines), F.lit(0))
     n_lines = F.when(F.col("text").isNull(), 0).otherwise(n_lines)
