@@ -16,8 +16,6 @@ over all blocks are merged.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -26,43 +24,53 @@ from pyspark.sql.window import Window
 
 from ordinotes.llm.store import stage
 
-#: Vectors of a block of rows or queries, and of a tree's leaf.
-BLOCK, LEAF = 8_192, 48
-
-
-@dataclass
-class Node:
-    """A cover tree node over the vectors at ``members``."""
-
-    centre: np.ndarray
-    norm: float
-    radius: float
-    members: np.ndarray
-    children: list[Node]
-
-
-def cover_tree(vectors: np.ndarray, members: np.ndarray | None = None, centre: int = 0) -> Node:
-    """Build a cover tree; each child covers with half its parent's radius."""
-    members = np.arange(len(vectors)) if members is None else members
-    point = vectors[centre]
-    radius = float(np.sqrt(((vectors[members] - point) ** 2).sum(axis=1).max()))
-    node = Node(point, float(np.linalg.norm(point)), radius, members, [])
-    if len(members) <= LEAF or radius == 0:
-        return node
-    left = members[members != centre]
-    heads = [centre]
-    while True:
-        head = heads[-1]
-        near = ((vectors[left] - vectors[head]) ** 2).sum(axis=1) <= (radius / 2) ** 2
-        node.children.append(cover_tree(vectors, np.concatenate(([head], left[near])), head))
-        left = left[~near]
-        if not len(left):
-            return node
-        heads.append(int(left[0]))
-        left = left[1:]
-        if not len(left):
-            node.children.append(cover_tree(vectors, np.array([heads[-1]]), heads[-1]))
-            return node
+#: Vectors of a block of rows or queries, of a tree's leaf, of a part on average, and compared at once.
+BLOCK, LEAF, PART, TOGETHER = 8_192, 48, 16, 2_048
+
+
+class CoverTree:
+    """A cover tree as arrays: node ``i`` covers ``members(i)`` within ``radius[i]`` around a centre.
+
+    Each child covers with half its parent's radius.  A node that would fall into parts
+    of fewer than ``PART`` vectors on average stays whole, and so does one with at most ``LEAF``.
+    """
+
+    def __init__(self, vectors: np.ndarray) -> None:
+        self.order = np.arange(len(vectors))
+        nodes, radius, children = [(0, len(vectors))], [], []
+        for start, stop in nodes:
+            members = self.order[start:stop]
+            from_centre = np.sqrt(((vectors[members] - vectors[members[0]]) ** 2).sum(axis=1))
+            radius.append(float(from_centre.max()))
+            parts = self._split(vectors, members, radius[-1] / 2) if len(members) > LEAF and radius[-1] else []
+            children.append((len(nodes), len(nodes) + len(parts)))
+            if parts:
+                self.order[start:stop] = np.concatenate(parts)
+                edges = start + np.concatenate(([0], np.cumsum([len(p) for p in parts])))
+                nodes += zip(edges[:-1].tolist(), edges[1:].tolist())
+        self.spans, self.children, self.radius = np.array(nodes), np.array(children), np.array(radius)
+        self.centres = vectors[self.order[self.spans[:, 0]]]
+        # Reordering keeps each node's centre first, as its first part begins with it.
+        self.norms = np.linalg.norm(self.centres, axis=1)
+
+    @staticmethod
+    def _split(vectors: np.ndarray, left: np.ndarray, radius: float) -> list[np.ndarray]:
+        parts, most = [], len(left) // PART
+        while len(left):
+            if len(parts) == most:
+                return []
+            near = ((vectors[left] - vectors[left[0]]) ** 2).sum(axis=1) <= radius**2
+            near[0] = True
+            parts.append(left[near])
+            left = left[~near]
+        return parts
+
+    def members(self, node: int) -> np.ndarray:
+        return self.order[slice(*self.spans[node])]
+
+    def below(self, nodes: np.ndarray) -> np.ndarray:
+        """The children of some nodes."""
+        return np.concatenate([np.arange(a, b) for a, b in self.children[nodes]] or [np.zeros(0, dtype=int)])
 
 
 class Search:
@@ -73,51 +81,64 @@ class Search:
         self.queries, self.rows = queries, rows
         self.scores = np.full((len(queries), k), np.iinfo(np.int64).min)
         self.found = np.full((len(queries), k), np.iinfo(np.int64).max)
-        self.full = np.zeros(len(queries), dtype=np.int64)
+        # Rows that share an id count once, so so many more may be needed to find k.
+        self.depth = k * int(np.unique(row_ids, return_counts=True)[1].max())
 
     def run(self) -> None:
-        a, b = self.queries.astype(float), self.rows.astype(float)
-        self.visit(cover_tree(a), [cover_tree(b)])
-
-    def worst(self, members: np.ndarray) -> float:
-        """Lowest k-th score among some queries; minus infinity while one has fewer than k rows."""
-        return float(self.scores[members, -1].min()) if (self.full[members] >= self.k).all() else -np.inf
-
-    def visit(self, query: Node, rows: list[Node]) -> None:
-        """Search ``rows`` for the queries below ``query``, the most promising nodes first."""
-        bound = lambda n: float(query.centre @ n.centre) + query.norm * n.radius + n.norm * query.radius + query.radius * n.radius
-        ranked = sorted(((bound(n), i, n) for i, n in enumerate(rows)), key=lambda t: (-t[0], t[1]))
-        if query.children:
+        self.query_tree, self.row_tree = CoverTree(self.queries.astype(float)), CoverTree(self.rows.astype(float))
+        self.visit(0, np.array([0]))
+
+    def promising(self, query: int, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Row nodes that may hold one of the k best for a query below ``query``, and their bounds, highest first."""
+        q, x = self.query_tree, self.row_tree
+        bound = x.centres[nodes] @ q.centres[query] + q.norms[query] * x.radius[nodes] + (x.norms[nodes] + x.radius[nodes]) * q.radius[query]
+        # The bound is a rounded number, so rows that could tie are kept.
+        bound += 1e-6 * np.abs(bound) + 1
+        some = np.flatnonzero(bound >= float(self.scores[q.members(query), -1].min()))
+        some = some[np.argsort(-bound[some], kind="stable")]
+        return nodes[some], bound[some]
+
+    def visit(self, query: int, nodes: np.ndarray) -> None:
+        """Search the row nodes for all queries below ``query``."""
+        q, x = self.query_tree, self.row_tree
+        nodes, bound = self.promising(query, nodes)
+        inner = x.children[nodes, 0] < x.children[nodes, 1]
+        first, last = q.children[query]
+        if first < last:
             # Open the row nodes that are wider than the query node, then pass all on to its children.
-            passed = [c for _, _, n in ranked for c in (n.children if n.children and n.radius >= query.radius else [n])]
-            for child in query.children:
+            wide = inner & (x.radius[nodes] >= q.radius[query])
+            passed = np.concatenate((nodes[~wide], x.below(nodes[wide])))
+            for child in range(first, last):
                 self.visit(child, passed)
             return
-        while ranked:
-            opened = []
-            for best, _, node in ranked:
-                # The bound is a rounded number, so rows that could tie are kept.
-                if best + 1e-6 * abs(best) + 1 < self.worst(query.members):
-                    continue
-                if node.children:
-                    opened += node.children
-                else:
-                    self.compare(query.members, node.members)
-            ranked = sorted(((bound(n), i, n) for i, n in enumerate(opened)), key=lambda t: (-t[0], t[1]))
+        while inner.any():
+            nodes, bound = self.promising(query, np.concatenate((nodes[~inner], x.below(nodes[inner]))))
+            inner = x.children[nodes, 0] < x.children[nodes, 1]
+        members = q.members(query)
+        sizes = np.cumsum(x.spans[nodes, 1] - x.spans[nodes, 0]) // TOGETHER
+        for part in np.split(np.arange(len(nodes)), np.flatnonzero(np.diff(sizes)) + 1) if len(nodes) else ():
+            if bound[part[0]] < float(self.scores[members, -1].min()):
+                break
+            rows = np.concatenate([x.members(n) for n in nodes[part]])
+            for at in range(0, len(members), 256):
+                self.compare(members[at:at + 256], rows)
 
     def compare(self, queries: np.ndarray, rows: np.ndarray) -> None:
-        ids = np.broadcast_to(self.row_ids[rows], (len(queries), len(rows)))
         # Whole numbers below 2 ** 53 stay exact in floating point, which multiplies faster.
-        scores = self.queries[queries] @ self.rows[rows].T
-        own = ids == self.query_ids[queries][:, None]
-        scores = np.where(own, np.iinfo(np.int64).min, scores.astype(np.int64))
-        ids = np.where(own, np.iinfo(np.int64).max, ids)
-        self.full[queries] += (~own).sum(axis=1)
-        scores = np.concatenate((self.scores[queries], scores), axis=1)
-        ids = np.concatenate((self.found[queries], ids), axis=1)
-        order = np.lexsort((ids, -scores.astype(float)), axis=1)[:, :self.k]
-        self.scores[queries] = np.take_along_axis(scores, order, axis=1)
-        self.found[queries] = np.take_along_axis(ids, order, axis=1)
+        scores = (self.queries[queries] @ self.rows[rows].T).astype(np.int64)
+        scores[self.row_ids[rows] == self.query_ids[queries][:, None]] = np.iinfo(np.int64).min
+        least = self.scores[queries, -1]
+        if len(rows) > self.depth:
+            least = np.maximum(least, np.partition(scores, -self.depth, axis=1)[:, -self.depth])
+        hit = (scores >= least[:, None]) & (scores > np.iinfo(np.int64).min)
+        for i in np.flatnonzero(hit.any(axis=1)):
+            query = queries[i]
+            value = np.concatenate((self.scores[query], scores[i, hit[i]]))
+            ids = np.concatenate((self.found[query], self.row_ids[rows[hit[i]]]))
+            order = np.lexsort((ids, ~value))
+            best = order[np.sort(np.unique(ids[order], return_index=True)[1])][:self.k]
+            self.scores[query, :len(best)], self.found[query, :len(best)] = value[best], ids[best]
+            self.scores[query, len(best):], self.found[query, len(best):] = np.iinfo(np.int64).min, np.iinfo(np.int64).max
 
     def result(self) -> pd.DataFrame:
         some = self.found != np.iinfo(np.int64).max
