@@ -80,7 +80,9 @@ def contamination(docs: DataFrame, items: DataFrame, share: float = 0.05) -> Dat
     pairs = stage(pairs, "benchmark-candidates")
 
     # Candidate texts are read again, one row of each, and compared in full.
-    texts = docs.select(text_key(text).alias("text_key"), "text").join(pairs.select("text_key").distinct(), "text_key", "left_semi")
+    # Their number grows with the corpus, so they are not to be broadcast at any size.
+    wanted = stage(pairs.select("text_key").distinct(), "benchmark-wanted").hint("merge")
+    texts = docs.select(text_key(text).alias("text_key"), "text").join(wanted, "text_key", "left_semi")
     texts = texts.groupBy("text_key").agg(F.first("text").alias("text")).select("text_key", words(F.col("text")).alias("words"))
     spans = distinct.select("item_key", F.least(F.size("words"), F.lit(WINDOW)).alias("span"), F.col("words").alias("item_words"))
     spans = spans.withColumn("windows", _windows("item_words")).select("item_key", "span", "windows")
