@@ -30,7 +30,7 @@ from ordinotes.llm.store import stage
 from ordinotes.llm.suffixes import suffix_array
 
 #: Bytes of a repeated string, of its anchor, and of the first pass's anchors.
-LENGTH, ANCHOR, SHORT_ANCHOR = 200, 144, 64
+LENGTH, ANCHOR, SHORT_ANCHOR = 200, 160, 64
 #: Symbols of a string whose anchor counts as one.
 SYMBOLS = LENGTH - ANCHOR + 1
 #: Different passages at one anchor that are sorted together.
@@ -83,30 +83,33 @@ def _utf8(text: str | None) -> bytes:
 
 
 def _short_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Different anchors of each text, and how often each occurs there."""
     for b in batches:
-        anchors = [passages(_utf8(t), SHORT_ANCHOR)[3] for t in b["text"]]
-        yield pd.DataFrame({"row": np.repeat(b["row"].to_numpy(), [len(a) for a in anchors]), "short": np.concatenate(anchors or [[]]).astype(np.int64)})
+        found = [np.unique(passages(_utf8(t), SHORT_ANCHOR)[3], return_counts=True) for t in b["text"]]
+        if found:
+            short, n = map(np.concatenate, zip(*found))
+            yield pd.DataFrame({"row": np.repeat(b["row"].to_numpy(), [len(a) for a, _ in found]), "short": short, "n": n})
 
 
 def _shared_passages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The passages that touch a string with an anchor in ``shared``, without their anchors' bytes."""
     for b in batches:
-        parts = []
-        for row, value, shared in zip(b["row"], b["text"], b["shared"]):
+        parts, around = [], []
+        for row, value, shared in zip(b["row"].to_numpy(), b["text"], b["shared"]):
             text = _utf8(value)
             first, count, _, short = passages(text, SHORT_ANCHOR)
-            wanted = np.isin(short, shared)
-            change = np.zeros(len(text) + 2, dtype=np.int32)
-            np.add.at(change, first[wanted], 1)
-            np.add.at(change, (first + count)[wanted], -1)
-            before = np.concatenate(([0], np.cumsum(np.cumsum(change) > 0)))
+            # Strings of a text are dealt into consecutive passages by either kind of anchor.
+            wanted = np.concatenate(([0], np.cumsum(np.isin(short, shared))))
+            after, count_short = first + count, len(first)
             first, count, place, anchor = passages(text, ANCHOR)
-            some = np.flatnonzero(before[first + count] > before[first])
-            first, count, place = first[some], count[some], place[some]
-            around = [text[a:p] + text[p + ANCHOR:a + n + LENGTH - 1] for a, n, p in zip(first.tolist(), count.tolist(), place.tolist())]
-            parts.append(pd.DataFrame({"row": row, "size": len(text), "first": first, "anchor": anchor[some], "ahead": place - first, "around": around}))
+            begin = np.searchsorted(after, first, side="right")
+            end = np.searchsorted(after, first + count, side="left") + 1
+            some = np.flatnonzero(wanted[np.minimum(end, count_short)] > wanted[begin])
+            first, place = first[some], place[some]
+            around += [text[a:p] + text[p + ANCHOR:b] for a, b, p in zip(first.tolist(), (first + count[some] + (LENGTH - 1)).tolist(), place.tolist())]
+            parts.append((np.full(len(some), row), np.full(len(some), len(text)), first, anchor[some], place - first))
         if parts:
-            yield pd.concat(parts, ignore_index=True)
+            yield pd.DataFrame(dict(zip(("row", "size", "first", "anchor", "ahead"), map(np.concatenate, zip(*parts))))).assign(around=around)
 
 
 def repeated_strings(ahead: list[int], around: list[bytes], anchors: list[int]) -> list[np.ndarray]:
@@ -126,7 +129,11 @@ def repeated_strings(ahead: list[int], around: list[bytes], anchors: list[int])
         text.append(-1 - i)
     order = np.array(suffix_array(text))
     symbols = np.array(text + [0] * SYMBOLS, dtype=np.int32)
-    close = np.ones(len(order) - 1, dtype=bool)
+    full = np.zeros(len(text), dtype=bool)
+    for s, b in zip(starts, around):
+        full[s:s + len(b) + 2 - SYMBOLS] = True
+    # Only suffixes that begin a whole string count.
+    close = full[order[:-1]] & full[order[1:]]
     for k in range(SYMBOLS):
         at = np.flatnonzero(close)
         close[at] = symbols[order[at] + k] == symbols[order[at + 1] + k]
@@ -203,13 +210,14 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     ``row`` and ``size`` are as ``keyed`` adds them; spans may overlap.
     """
     docs = keyed(docs).select("row", "text")
-    anchors = docs.mapInPandas(_short_anchors, "row long, short long")
-    shared = stage(anchors.groupBy("short").count().where("count > 1").select("short"), "repeats-shared")
-    by_row = stage(anchors.distinct().join(shared, "short").groupBy("row").agg(F.collect_list("short").alias("shared")), "repeats-rows")
-    found = docs.join(by_row, "row").mapInPandas(_shared_passages, "row long, size int, first int, anchor long, ahead int, around binary")
+    anchors = docs.mapInPandas(_short_anchors, "row long, short long, n int")
+    shared = stage(anchors.groupBy("short").agg(F.sum("n").alias("n")).where("n > 1").select("short"), "repeats-shared")
+    by_row = stage(anchors.select("row", "short").join(shared, "short").groupBy("row").agg(F.collect_set("short").alias("shared")), "repeats-rows")
+    # Both sides of these joins grow with the corpus, so neither is to be broadcast at any size.
+    found = docs.join(by_row.hint("merge"), "row").mapInPandas(_shared_passages, "row long, size int, first int, anchor long, ahead int, around binary")
     found = stage(found, "repeats-passages")
     repeats = stage(_repeats(found), "repeats-found")
-    places = found.select("row", "size", "first", "anchor", F.xxhash64("ahead", "around").alias("passage")).join(repeats, ["anchor", "passage"])
+    places = found.select("row", "size", "first", "anchor", F.xxhash64("ahead", "around").alias("passage")).join(repeats.hint("merge"), ["anchor", "passage"])
     span = F.struct((F.col("first") + F.col("from")).alias("from"), (F.col("first") + F.col("to") + (LENGTH - 1)).alias("to"))
     return stage(places.groupBy("row", "size").agg(F.collect_set(span).alias("spans")), "repeats-spans")
 
@@ -234,5 +242,5 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         out = [_cut(t, s) for t, s in zip(text, spans)]
         return pd.DataFrame([(s, k, sha256(k).hexdigest()) for s, k in out], columns=["spans", "kept", "kept_sha256"])
 
-    rows = keyed(docs).join(find_repeats(docs), ["row", "size"], "left")
+    rows = keyed(docs).join(find_repeats(docs).hint("merge"), ["row", "size"], "left")
     return rows.select("doc_id", F.col("size").cast("long").alias("n_bytes"), cut("text", "spans").alias("cut")).select("doc_id", "n_bytes", "cut.*")

@@ -112,17 +112,15 @@ def suffix_array(text: list[int]) -> list[int]:
     group, free = _lyndon_groups(text, previous)
     out = [0] * n
 
-    def follow(i: int, end: int) -> None:
+    # The last suffix and those that end with it have nothing smaller behind them.
+    i, end = n - 1, -1
+    for at in range(n):
         while i != end:
             g = group[i]
-            at = free[g]
-            out[at] = i
-            free[g] = at + 1
+            out[free[g]] = i
+            free[g] += 1
             i = previous[i]
-
-    follow(n - 1, -1)
-    for at in range(n):
         i = out[at]
-        if previous[i] != i - 1:
-            follow(i - 1, previous[i])
+        end = previous[i]
+        i -= 1
     return out
