@@ -22,9 +22,10 @@ ASCII_DIGITS = "0123456789"
 
 _NUMERAL_CHARS = "0-9" + FULLWIDTH_DIGITS + "零一二三四五六七八九十百千" + FINANCIAL
 # A label at the start of a line: 第, optional separators, a run of numeral
-# characters, optional separators, then 次 or 回 if present.
+# characters, then 次 or 回 after optional separators.  Without either, a separator
+# or the end must follow, so 第二天 ("the next day") is no label.
 LENIENT_PATTERN = (
-    r"^[ \t\x{3000}]*第[ \t\x{3000}]*([" + _NUMERAL_CHARS + r"]+)[ \t\x{3000}]*(次|回)?"
+    r"^[ \t\x{3000}]*第[ \t\x{3000}]*([" + _NUMERAL_CHARS + r"]+)(?:[ \t\x{3000}]*(次|回)|(?=[ \t\x{3000}]|$))"
 )
 # Everyday Chinese numerals below ten thousand: thousands, hundreds, tens, units.
 CHINESE_NUMBER = r"^(?:([一二三四五六七八九])千)?零?(?:([一二三四五六七八九])百)?零?(?:([一二三四五六七八九])?(十))?([一二三四五六七八九])?$"
@@ -62,7 +63,7 @@ def label_variant(line: Column, ordinal: Column) -> Column:
         .when(F.length(numeral) == 0, F.lit(None))
         .when(numeral.rlike(r"^[0-9]+$"), F.lit("arabic"))
         .when(numeral.rlike("[" + FULLWIDTH_DIGITS + "]"), F.lit("fullwidth"))
-        .when(numeral.rlike("[" + FINANCIAL + "]"), F.lit("financial"))
+        .when(numeral.rlike("[" + FINANCIAL.strip("两〇") + "]"), F.lit("financial"))
         .when(F.regexp_replace(whole, r"^[ \t\x{3000}]+|[ \t\x{3000}]+$", "").rlike(r"[ \t\x{3000}]"), F.lit("spaced"))
         .when(suffix == "回", F.lit("hui"))
         .when(suffix == "", F.lit("no_ci"))

@@ -84,7 +84,9 @@ def normalize_files(files: DataFrame, out_folder: str) -> DataFrame:
 def _read_or_none(spark: SparkSession, folder: str) -> DataFrame | None:
     try:
         return spark.read.option("basePath", folder).parquet(folder)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return None
 
 

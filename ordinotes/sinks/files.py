@@ -21,6 +21,9 @@ WRITTEN_SCHEMA = "path string, length bigint"
 def _filesystem(folder: str):
     from pyarrow import fs
 
+    for scheme in ("s3a://", "s3n://"):
+        if folder.startswith(scheme):
+            folder = "s3://" + folder.removeprefix(scheme)
     if "://" in folder:
         return fs.FileSystem.from_uri(folder)
     if folder.startswith("file:"):

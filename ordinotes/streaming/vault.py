@@ -31,6 +31,8 @@ def stream_file_lines(
         .schema(BINARY_FILE_SCHEMA)
         .option("recursiveFileLookup", "true")
         .option("maxFilesPerTrigger", max_files_per_trigger)
+        # Copied files may keep old times; none is too old to read.
+        .option("maxFileAge", "36500d")
         .load(folder)
     )
     lines = file_lines(files_table(raw, folder).select("path", "content"))

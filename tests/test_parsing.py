@@ -88,6 +88,11 @@ LENIENT = [
     ("第一千零一次 a", 1001),
     ("第十次", 10),
     ("　第五次 a", 5),
+    ("第二天 去爬山", None),
+    ("第三方 库", None),
+    ("第一万次 a", None),
+    ("第3.5次 a", None),
+    ("第三", 3),
     ("hello", None),
     ("第次 a", None),
     ("", None),
