@@ -26,7 +26,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordinotes.llm.store import stage
+from ordinotes.llm.store import batch_rows, stage
 from ordinotes.llm.suffixes import suffix_array
 
 #: Bytes of a repeated string, of its anchor, and of the first pass's anchors.
@@ -36,7 +36,9 @@ SYMBOLS = LENGTH - ANCHOR + 1
 #: Different passages at one anchor that are sorted together.
 MEETING = 200
 #: Bytes of a text looked at together, and symbols of one suffix array.
-SEGMENT, SORTED = 1 << 19, 60_000
+SEGMENT, SORTED = 1 << 16, 60_000
+#: Rows that a Python worker holds at once.
+ROWS = 1_000
 
 _BASE = 0x9E3779B97F4A7C15
 _POWERS = np.multiply.accumulate(np.array([1] + [_BASE] * SEGMENT, dtype=np.uint64))
@@ -209,7 +211,11 @@ def find_repeats(docs: DataFrame) -> DataFrame:
 
     ``row`` and ``size`` are as ``keyed`` adds them; spans may overlap.
     """
-    docs = keyed(docs).select("row", "text")
+    with batch_rows(docs.sparkSession, ROWS):
+        return _find_repeats(keyed(docs).select("row", "text"))
+
+
+def _find_repeats(docs: DataFrame) -> DataFrame:
     anchors = docs.mapInPandas(_short_anchors, "row long, short long, n int")
     shared = stage(anchors.groupBy("short").agg(F.sum("n").alias("n")).where("n > 1").select("short"), "repeats-shared")
     by_row = stage(anchors.select("row", "short").join(shared, "short").groupBy("row").agg(F.collect_set("short").alias("shared")), "repeats-rows")
