@@ -1,10 +1,8 @@
 """Jobs over a vault: a folder tree of note files, or the ``note_files`` listing of one.
 
-Reading a folder goes through Spark's ``binaryFile`` source, which packs many
-small files into each task and keeps each file's bytes whole, so line numbers
-are exact.  Profiles and normalisation work from a files table with
-``path, modification_time, length, content`` columns, as listed by
-``sources.files.list_files`` or stored as a table.
+Profiles and normalisation work from a files table with ``path,
+modification_time, length, content`` columns, as read by ``sources.files.read_files``
+or stored as a table.
 """
 
 from __future__ import annotations
@@ -73,8 +71,7 @@ def normalize_files(files: DataFrame, out_folder: str) -> DataFrame:
     """Write every file in clean form below ``out_folder`` under its path and
     return the ``path, length, content`` written.
 
-    The return value is recomputed from ``files`` rather than listed back,
-    because Spark's file listing skips zero-byte files.
+    The return value is recomputed from ``files`` rather than read back.
     """
     clean = normalized_content(files)
     write_files(clean, out_folder).count()
@@ -99,12 +96,13 @@ class IncrementalLoader:
     * ``loads/run=N`` — one row per file loaded in run N with the modification
       time seen; a run counts only once this is written.
 
-    A run lists the folder without reading contents, keeps files that are new
-    or newer than their last load, reads only those (the scan is bounded below
-    by their oldest time), then writes its lines and finally its loads record.
+    A run lists the folder without reading contents and keeps files that are new
+    or newer than their last load, in ``pending/run=N``.  It reads only those, writes
+    their lines and finally their loads record.
     A run stopped part-way leaves no loads record, so the next run redoes it
     under the same number and overwrites what was half written.  The current
-    table is, per path, the lines of its latest committed run.
+    table is, per path, the lines of its latest committed run; a file that was emptied
+    has none.
     """
 
     def __init__(self, spark: SparkSession, folder: str, table_folder: str):
@@ -124,37 +122,23 @@ class IncrementalLoader:
 
     def changed_files(self) -> DataFrame:
         """``path, modification_time`` of files not loaded yet or changed since."""
-        listing = S.list_files(self.spark, self.folder).select("path", "modification_time")
-        return self._changed(listing, self._loads())
+        return self._changed(S.list_files(self.spark, self.folder), self._loads()).select("path", "modification_time")
 
     def run(self) -> int:
         """Load what changed; returns the number of files loaded (0 when none)."""
         loads = self._loads()
         last_run = loads.agg(F.max("run")).first()[0] if loads is not None else None
         run = (last_run or 0) + 1
-        # One listing serves the whole run: the frame keeps the file index it
-        # was created with, and contents are read only for the files picked.
-        raw = S.binary_files(self.spark, self.folder)
-        listing = S.files_table(raw, self.folder)
-        changed = self._changed(listing.select("path", "modification_time"), loads).cache()
-        try:
-            stats = changed.agg(
-                F.count(F.lit(1)),
-                F.date_format(F.min(F.col("modification_time")), "yyyy-MM-dd HH:mm:ss.SSSSSS"),
-            ).first()
-            n, oldest = stats[0], stats[1]
-            if n == 0:
-                return 0
-            # The bound is a constant on the source column, so the binaryFile scan
-            # skips older files before reading their bytes.
-            recent = raw.where(F.col("modificationTime") >= F.to_timestamp(F.lit(oldest)))
-            picked = S.files_table(recent, self.folder).join(changed, ["path", "modification_time"], "left_semi")
-            lines = S.file_lines(picked.select("path", "content"))
+        # Times are kept as listed before reading, so a file that changes meanwhile is loaded again.
+        pending = f"{self.table}/pending/run={run}"
+        self._changed(S.list_files(self.spark, self.folder), loads).write.mode("overwrite").parquet(pending)
+        changed = self.spark.read.parquet(pending)
+        n = changed.count()
+        if n:
+            lines = S.file_lines(S.read_files(changed, self.folder).select("path", "content"))
             lines.write.mode("overwrite").parquet(f"{self.table}/lines/run={run}")
-            changed.write.mode("overwrite").parquet(f"{self.table}/loads/run={run}")
-            return n
-        finally:
-            changed.unpersist()
+            changed.select("path", "modification_time").write.mode("overwrite").parquet(f"{self.table}/loads/run={run}")
+        return n
 
     def current(self) -> DataFrame:
         """The loaded lines: ``path, line_no, line``, each path from its latest committed run."""

@@ -15,20 +15,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-WRITTEN_SCHEMA = "path string, length bigint"
-
+from ordinotes.filesystems import open_filesystem, qualified
 
-def _filesystem(folder: str):
-    from pyarrow import fs
-
-    for scheme in ("s3a://", "s3n://"):
-        if folder.startswith(scheme):
-            folder = "s3://" + folder.removeprefix(scheme)
-    if "://" in folder:
-        return fs.FileSystem.from_uri(folder)
-    if folder.startswith("file:"):
-        return fs.LocalFileSystem(), folder[len("file:"):]
-    return fs.LocalFileSystem(), folder
+WRITTEN_SCHEMA = "path string, length bigint"
 
 
 def write_files(df: DataFrame, folder: str, path_col: str = "path", content_col: str = "content") -> DataFrame:
@@ -37,10 +26,10 @@ def write_files(df: DataFrame, folder: str, path_col: str = "path", content_col:
     Returns ``path, length`` of every file written; the write happens when the
     result is evaluated, once per row.
     """
-    root = folder.rstrip("/")
+    root = qualified(df.sparkSession, folder)
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        filesystem, base = _filesystem(root)
+        filesystem, base = open_filesystem(root)
         made: set[str] = set()
         for batch in batches:
             lengths = []

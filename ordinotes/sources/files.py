@@ -1,20 +1,31 @@
-"""Folders of note files: listing, reading as lines, and the binary schema.
+"""Folders of note files: listing, and reading as lines.
 
-Files are read with Spark's ``binaryFile`` source, which packs many small files
-into each task and keeps every file's bytes whole, so line numbers are exact.
-Each file must fit in a task's memory; note files are small.
+Spark's own file listing leaves out empty files and names that begin with ``_``
+or ``.``.  Notes may have such names, and a file that was emptied must replace its old
+lines, so executors list the folders themselves.  Each file is read whole, so line
+numbers are exact; it must fit in a task's memory, as small note files do.
 """
 
 from __future__ import annotations
 
 import os
+from collections import deque
+from collections.abc import Iterator
 from urllib.parse import urlparse
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ordinotes.operators.entries import explode_lines
+from ordinotes.filesystems import open_filesystem, qualified
+from ordinotes.functions.lines import split_lines, strip_bom
+
+LISTING_SCHEMA = "path string, modification_time timestamp, length bigint"
+# Folders found on the driver before executors list the rest.
+LISTED_FOLDERS = 256
+# Bytes of files handed to Spark at once.
+READ_BYTES = 16 << 20
 
 BINARY_FILE_SCHEMA = T.StructType(
     [
@@ -44,40 +55,85 @@ def relative_path(path: Column, folder: str) -> Column:
     return F.when(F.startswith(bare, F.lit(prefix)), F.substring(bare, len(prefix) + 1, 1 << 30))
 
 
-def binary_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Spark's ``binaryFile`` frame over every file below ``folder``; the folder is
-    listed once, when the frame is created, and bytes are read only if selected."""
-    return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+def _folders(root: str) -> list[tuple[str, bool]]:
+    """Folders that together hold every file below ``root``, each with whether to list all below it."""
+    from pyarrow import fs
 
+    filesystem, base = open_filesystem(root)
+    waiting, opened = deque([base]), []
+    while waiting and len(waiting) < LISTED_FOLDERS:
+        folder = waiting.popleft()
+        opened.append((folder, False))
+        waiting += [i.path for i in filesystem.get_file_info(fs.FileSelector(folder)) if i.type == fs.FileType.Directory]
+    return opened + [(folder, True) for folder in waiting]
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file below ``folder``, whatever its extension: ``path`` (relative),
-    ``modification_time``, ``length`` and ``content``."""
-    return files_table(binary_files(spark, folder), folder)
 
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file below ``folder``, whatever its name or size: ``path`` (relative),
+    ``modification_time`` and ``length``.
 
-def files_table(raw: DataFrame, folder: str) -> DataFrame:
-    """Rename a ``binaryFile`` frame to ``path, modification_time, length, content``."""
-    return raw.select(
-        relative_path(F.col("path"), folder).alias("path"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("modification_time"),
-        F.col("length"),
-        F.col("content"),
-    )
+    The upper folders are opened when the frame is created, the files listed by executors
+    whenever it is evaluated.
+    """
+    root = qualified(spark, folder)
+
+    def found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        from pyarrow import fs
+
+        filesystem, base = open_filesystem(root)
+        for batch in batches:
+            for name, deep in zip(batch["folder"], batch["deep"]):
+                files = [i for i in filesystem.get_file_info(fs.FileSelector(name, recursive=bool(deep))) if i.is_file]
+                times = pd.to_datetime([i.mtime_ns // 1000 for i in files], unit="us", utc=True)
+                paths = [i.path[len(base):].lstrip("/") for i in files]
+                yield pd.DataFrame({"path": pd.Series(paths, dtype=object), "modification_time": times, "length": [i.size for i in files]})
+
+    folders = spark.createDataFrame(_folders(root), "folder string, deep boolean")
+    return folders.mapInPandas(found, LISTING_SCHEMA)
+
+
+def read_files(files: DataFrame, folder: str) -> DataFrame:
+    """Add ``content``, the bytes of each listed file, to ``path, modification_time, length``."""
+    spark = files.sparkSession
+    root = qualified(spark, folder)
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        filesystem, base = open_filesystem(root)
+        for batch in batches:
+            begin, held, contents = 0, 0, []
+            for at, path in enumerate(batch["path"], 1):
+                with filesystem.open_input_stream(f"{base}/{path}", compression=None) as f:
+                    contents.append(f.read())
+                held += len(contents[-1])
+                if held >= READ_BYTES or at == len(batch):
+                    yield batch.iloc[begin:at].assign(content=contents)
+                    begin, held, contents = at, 0, []
+
+    # A stated number of partitions: by their few bytes, the listed rows would be merged into one.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    listed = files.select("path", "modification_time", "length").repartition(parts, "path")
+    return listed.mapInPandas(read, f"{LISTING_SCHEMA}, content binary")
 
 
 def file_lines(files: DataFrame, content_col: str = "content") -> DataFrame:
     """One row per file and line: the file's other columns, ``line_no`` and ``line``.
 
     Content is decoded as UTF-8 and one leading byte-order mark dropped; an
-    empty or BOM-only file gives no rows.
+    empty or BOM-only file gives no rows.  A file that is not UTF-8 gives one row whose
+    ``line`` is NULL, as a lost line has; ``unreadable_files`` finds it.
     """
-    text = F.decode(F.col(content_col), "UTF-8")
-    decoded = files.withColumn(content_col, text)
-    return explode_lines(decoded, content_col, drop_bom=True)
+    text = F.col(content_col).cast("string")
+    lines = F.when(F.is_valid_utf8(text), split_lines(strip_bom(text))).when(text.isNotNull(), F.array(F.lit(None).cast("string")))
+    others = [F.col(c) for c in files.columns if c != content_col]
+    numbered = files.select(*others, F.posexplode(lines).alias("_pos", "line"))
+    return numbered.select(*others, (F.col("_pos") + 1).cast("int").alias("line_no"), "line")
+
+
+def unreadable_files(lines: DataFrame) -> DataFrame:
+    """``path`` of the files among ``lines`` that are not UTF-8, to be mended by hand."""
+    return lines.where(F.col("line").isNull()).select("path")
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Scan every file below ``folder`` as headerless UTF-8 text: ``path, line_no, line``."""
-    files = list_files(spark, folder).select("path", "content")
-    return file_lines(files)
+    return file_lines(read_files(list_files(spark, folder), folder).select("path", "content"))

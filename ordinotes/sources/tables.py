@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 NOTE_LINES = "note_lines"
 NOTEBOOKS = "notebooks"
 NOTE_FILES = "note_files"
+LINE_DELIVERIES = "line_deliveries"
 DOCUMENTS = "documents"
 EVENTS = "events"
 

@@ -2,15 +2,17 @@
 
 The file stream source remembers in its checkpoint which files it has read,
 and the Parquet sink commits each micro-batch exactly once, so a restarted
-query reads every file once and writes its lines once.
+query reads every file once and writes its lines once.  Spark's file streams pass
+over names that begin with ``_`` or ``.``; ``plans.vault.IncrementalLoader`` reads those too.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ordinotes.sources.files import BINARY_FILE_SCHEMA, file_lines, files_table
+from ordinotes.sources.files import BINARY_FILE_SCHEMA, file_lines, relative_path
 
 
 def stream_file_lines(
@@ -35,7 +37,7 @@ def stream_file_lines(
         .option("maxFileAge", "36500d")
         .load(folder)
     )
-    lines = file_lines(files_table(raw, folder).select("path", "content"))
+    lines = file_lines(raw.select(relative_path(F.col("path"), folder).alias("path"), "content"))
     writer = lines.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start(out_folder)

@@ -8,7 +8,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ["note_lines", "notebooks", "note_files", "events", "documents"]
+TABLES = ["note_lines", "line_deliveries", "notebooks", "note_files", "events", "documents"]
 
 
 def _norm(v):

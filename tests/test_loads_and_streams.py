@@ -14,7 +14,9 @@ from ordinotes.operators import audit as A
 from ordinotes.operators.entries import parse_entries
 from ordinotes.plans import feed, loads
 from ordinotes.plans.vault import IncrementalLoader
+from ordinotes.sinks.files import export_files
 from ordinotes.sources import tables
+from ordinotes.sources.files import list_files, read_files, read_lines, unreadable_files
 from ordinotes.streaming import feed as S
 from ordinotes.streaming.vault import stream_file_lines
 
@@ -80,6 +82,47 @@ def test_incremental_loader_takes_only_changed_files(spark, scratch_dir):
     ]
 
 
+def test_files_of_any_name_emptied_and_not_utf8(spark, scratch_dir):
+    folder = f"{scratch_dir}/my vault"
+    now = time.time() - 3600
+    for name in ("a.txt", "_b.txt", ".c.txt", "_old/d.txt", "e=1/f.txt"):
+        _write_file(f"{folder}/{name}", b"x", now)
+    # Made up: bytes that are no UTF-8.
+    _write_file(f"{folder}/bad.txt", b"\xff\xfe", now)
+    lines = read_lines(spark, folder)
+    assert _rows(lines.where("line = 'x'"), ["path"]) == [(".c.txt",), ("_b.txt",), ("_old/d.txt",), ("a.txt",), ("e=1/f.txt",)]
+    assert _rows(unreadable_files(lines), ["path"]) == [("bad.txt",)]
+    loader = IncrementalLoader(spark, folder, f"{scratch_dir}/table")
+    assert loader.run() == 6
+    _write_file(f"{folder}/a.txt", b"", now + 60)
+    assert loader.run() == 1
+    assert _rows(loader.current().where("line = 'x'"), ["path"]) == [(".c.txt",), ("_b.txt",), ("_old/d.txt",), ("e=1/f.txt",)]
+
+
+def test_changed_file_is_loaded_again_across_a_clock_change(spark, scratch_dir):
+    folder = f"{scratch_dir}/vault"
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # 01:50 summer time, then 01:10 standard time: later, though the clock shows less.
+        first = dt.datetime(2025, 11, 2, 5, 50, tzinfo=dt.timezone.utc).timestamp()
+        loader = IncrementalLoader(spark, folder, f"{scratch_dir}/table")
+        _write_file(f"{folder}/a.txt", b"old", first)
+        assert loader.run() == 1
+        _write_file(f"{folder}/a.txt", b"new", first + 1200)
+        assert loader.run() == 1
+        assert _rows(loader.current(), ["line"]) == [("new",)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_exported_files_read_back(spark, scratch_dir):
+    rows = [("1/a b.txt", "第一次 a".encode()), ("空.txt", b""), ("null.txt", None)]
+    assert export_files(spark.createDataFrame(rows, "path string, content binary"), f"{scratch_dir}/out") == 3
+    got = read_files(list_files(spark, f"file:{scratch_dir}/out"), f"{scratch_dir}/out").collect()
+    assert {r.path: bytes(r.content) for r in got} == {p: c or b"" for p, c in rows}
+
+
 def test_stream_file_lines_restart_reads_each_file_once(spark, scratch_dir):
     folder, out = f"{scratch_dir}/vault", f"{scratch_dir}/out"
     _write_file(f"{folder}/1/a.txt", "第一次 a\n第二次 b".encode(), time.time())

@@ -9,7 +9,7 @@ from ordinotes.functions.numerals import lenient_ordinal
 from ordinotes.operators.audit import AUDIT_COLUMNS
 from ordinotes.operators.entries import parse_entries
 
-from ordinotes.plans import feed, loads, notebooks
+from ordinotes.plans import deliveries, feed, loads, notebooks
 from ordinotes.plans import vault as vault_jobs
 from ordinotes.sinks.files import export_files
 from ordinotes.sources import tables
@@ -39,6 +39,7 @@ JOBS = {
     "out_of_order": (feed.out_of_order_entries, feed.OUT_OF_ORDER_ENTRIES_SQL),
     "unparsed": (feed.unparsed_lines, feed.UNPARSED_LINES_SQL),
     "first_three": (feed.first_three_times, feed.FIRST_THREE_TIMES_SQL),
+    "delivery_delays": (deliveries.delivery_delays, deliveries.DELIVERY_DELAYS_SQL),
     "notebook_lines": (notebooks.notebook_lines, notebooks.EXPLODE_LINES_SQL),
     "document_lines": (notebooks.document_lines, notebooks.DOCUMENT_LINES_SQL),
     "notebook_entries": (notebooks.notebook_entries, notebooks.NOTEBOOK_ENTRIES_SQL),
@@ -69,6 +70,20 @@ def test_loads(spark, small_dir, odd_dir, scratch_dir, which):
     assert_same(texts, d, loads.ASSEMBLE_NOTEBOOK_TEXT_SQL)
 
 
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_line_history_whatever_the_batches(spark, small_dir, odd_dir, scratch_dir, which):
+    d = small_dir if which == "small" else odd_dir
+    rows = tables.read_table(spark, d, tables.LINE_DELIVERIES)
+    history = deliveries.LineHistory(spark, f"{scratch_dir}/history")
+    assert history.versions() is None
+    part = F.pmod(F.hash("delivery_id"), F.lit(3))
+    # The last batch repeats deliveries of the others.
+    for number, batch in enumerate([rows.where(part == 2), rows.where(part == 0), rows.where(part != 0)]):
+        history.merge(batch, number)
+    history.merge(rows.where(part == 0), 1)
+    assert_same(history.versions(), d, deliveries.LINE_HISTORY_SQL)
+
+
 @pytest.mark.parametrize("which", ["small", "odd"])
 def test_vault_folder(spark, small_dir, odd_dir, scratch_dir, which):
     d = small_dir if which == "small" else odd_dir
