@@ -13,7 +13,8 @@ a corpus would not fit anywhere, so equal strings are first brought together:
   ones meet at an anchor, as around a common line, each of their strings goes its own
   way by its content instead, so no task has to hold them all.
 
-A first pass with short anchors finds the documents that share anything at all.
+A first pass with short anchors finds the texts that share anything with another text or
+within themselves.  Of equal texts one takes part for all: every string of them is repeated.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from hashlib import sha256
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordinotes.llm.store import batch_rows, stage
@@ -90,7 +91,7 @@ def _short_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found = [np.unique(passages(_utf8(t), SHORT_ANCHOR)[3], return_counts=True) for t in b["text"]]
         if found:
             short, n = map(np.concatenate, zip(*found))
-            yield pd.DataFrame({"row": np.repeat(b["row"].to_numpy(), [len(a) for a, _ in found]), "short": short, "n": n})
+            yield pd.DataFrame({"content": np.repeat(b["content"].to_numpy(), [len(a) for a, _ in found]), "short": short, "n": n})
 
 
 def _shared_passages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -193,45 +194,67 @@ def _repeats(found: DataFrame) -> DataFrame:
     return whole.union(few).union(single)
 
 
-def _cut(text: str | None, spans) -> tuple[list[dict], bytes]:
-    """Maximal spans and the bytes that remain outside them."""
+def _span(start: Column, end: Column) -> Column:
+    """A span as one number, which is a quarter of a struct's size in a shuffle."""
+    return F.shiftleft(start.cast("long"), 32).bitwiseOR(end.cast("long"))
+
+
+def _merge(spans: np.ndarray) -> list[dict]:
+    """Maximal spans that cover the given ones."""
+    spans = np.sort(spans)
+    start, end = spans >> 32, np.maximum.accumulate(spans & 0xFFFFFFFF)
+    new = np.flatnonzero(start[1:] > end[:-1]) + 1
+    return [{"from": a, "to": b} for a, b in zip(start[np.append(0, new)].tolist(), end[np.append(new - 1, -1)].tolist())]
+
+
+def _kept(text: str | None, spans) -> bytes:
+    """The bytes outside the spans."""
     data = _utf8(text)
-    merged: list[list[int]] = []
-    for a, b in sorted((s["from"], s["to"]) for s in spans) if spans is not None else ():
-        if merged and a <= merged[-1][1]:
-            merged[-1][1] = max(merged[-1][1], b)
-        else:
-            merged.append([a, b])
-    edges = [0, *[e for m in merged for e in m], len(data)]
-    return [{"from": a, "to": b} for a, b in merged], b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2]))
+    edges = [0, *[e for s in (spans if spans is not None else ()) for e in (s["from"], s["to"])], len(data)]
+    return b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2]))
 
 
 def find_repeats(docs: DataFrame) -> DataFrame:
-    """Repeated byte spans of every text: ``row, size, spans``, one row per text that has any.
+    """Repeated bytes of every text as maximal spans: ``row, size, spans``, one row per text that has any.
 
-    ``row`` and ``size`` are as ``keyed`` adds them; spans may overlap.
+    ``row`` and ``size`` are as ``keyed`` adds them.
     """
     with batch_rows(docs.sparkSession, ROWS):
-        return _find_repeats(keyed(docs).select("row", "text"))
+        return _find_repeats(keyed(docs))
 
 
 def _find_repeats(docs: DataFrame) -> DataFrame:
-    anchors = docs.mapInPandas(_short_anchors, "row long, short long, n int")
-    shared = stage(anchors.groupBy("short").agg(F.sum("n").alias("n")).where("n > 1").select("short"), "repeats-shared")
-    by_row = stage(anchors.select("row", "short").join(shared, "short").groupBy("row").agg(F.collect_set("short").alias("shared")), "repeats-rows")
+    anchors = docs.select("content", "text").mapInPandas(_short_anchors, "content long, short long, n int")
+    of_short = anchors.groupBy("short").agg(F.min("content").alias("low"), F.max("content").alias("high"), F.max("n").alias("n"))
+    shared = stage(of_short.where("low < high or n > 1").select("short"), "repeats-shared")
+    texts = stage(docs.groupBy("content", "size").agg(F.min("row").alias("row"), F.count("*").alias("copies")), "repeats-texts")
+    by_text = anchors.select("content", "short").join(shared, "short").groupBy("content").agg(F.collect_set("short").alias("shared"))
+    by_row = stage(by_text.join(texts.select("content", "row"), "content").select("row", "shared"), "repeats-rows")
     # Both sides of these joins grow with the corpus, so neither is to be broadcast at any size.
-    found = docs.join(by_row.hint("merge"), "row").mapInPandas(_shared_passages, "row long, size int, first int, anchor long, ahead int, around binary")
-    found = stage(found, "repeats-passages")
+    found = docs.select("row", "text").join(by_row.hint("merge"), "row")
+    found = stage(found.mapInPandas(_shared_passages, "row long, size int, first int, anchor long, ahead int, around binary"), "repeats-passages")
     repeats = stage(_repeats(found), "repeats-found")
     places = found.select("row", "size", "first", "anchor", F.xxhash64("ahead", "around").alias("passage")).join(repeats.hint("merge"), ["anchor", "passage"])
-    span = F.struct((F.col("first") + F.col("from")).alias("from"), (F.col("first") + F.col("to") + (LENGTH - 1)).alias("to"))
-    return stage(places.groupBy("row", "size").agg(F.collect_set(span).alias("spans")), "repeats-spans")
+    places = places.select("row", "size", _span(F.col("first") + F.col("from"), F.col("first") + F.col("to") + (LENGTH - 1)).alias("span"))
+    copied = texts.where((F.col("copies") > 1) & (F.col("size") >= LENGTH)).select("content", "size")
+    copies = docs.select("row", "content", "size").join(copied, ["content", "size"]).select("row", "size", _span(F.lit(0), F.col("size")).alias("span"))
+
+    @F.pandas_udf("array<struct<from: int, to: int>>")
+    def merge(spans: pd.Series) -> pd.Series:
+        return spans.map(_merge)
+
+    spans = places.union(copies).groupBy("row", "size").agg(F.collect_set("span").alias("spans"))
+    return stage(spans.select("row", "size", merge("spans").alias("spans")), "repeats-spans")
 
 
 def keyed(docs: DataFrame) -> DataFrame:
-    """Add ``row``, a hash of id and text, and ``size``, the text's bytes; together they name a row's content."""
+    """Add hashes and the size of each text.
+
+    ``size`` is the text's bytes.  With it ``row``, a hash of id and text, names a row, and
+    ``content``, a hash of the text, names all rows with equal texts.
+    """
     text = F.coalesce("text", F.lit(""))
-    return docs.select("doc_id", "text", F.xxhash64("doc_id", text).alias("row"), F.octet_length(text).alias("size"))
+    return docs.select("doc_id", "text", F.xxhash64("doc_id", text).alias("row"), F.xxhash64(text).alias("content"), F.octet_length(text).alias("size"))
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -243,10 +266,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     judged on the input, so the first occurrence goes as well.  A null text counts as empty.
     """
 
-    @F.pandas_udf("spans array<struct<from: int, to: int>>, kept binary, kept_sha256 string")
+    @F.pandas_udf("kept binary, kept_sha256 string")
     def cut(text: pd.Series, spans: pd.Series) -> pd.DataFrame:
-        out = [_cut(t, s) for t, s in zip(text, spans)]
-        return pd.DataFrame([(s, k, sha256(k).hexdigest()) for s, k in out], columns=["spans", "kept", "kept_sha256"])
+        kept = [_kept(t, s) for t, s in zip(text, spans)]
+        return pd.DataFrame({"kept": kept, "kept_sha256": [sha256(k).hexdigest() for k in kept]})
 
     rows = keyed(docs).join(find_repeats(docs).hint("merge"), ["row", "size"], "left")
-    return rows.select("doc_id", F.col("size").cast("long").alias("n_bytes"), cut("text", "spans").alias("cut")).select("doc_id", "n_bytes", "cut.*")
+    spans = F.coalesce("spans", F.array().cast("array<struct<from: int, to: int>>")).alias("spans")
+    return rows.select("doc_id", F.col("size").cast("long").alias("n_bytes"), spans, cut("text", "spans").alias("cut")).select("doc_id", "n_bytes", "spans", "cut.*")
