@@ -182,10 +182,12 @@ def _repeats(found: DataFrame) -> DataFrame:
     strings = F.octet_length("around") + (2 - SYMBOLS)
     whole = different.where("n > 1").select("anchor", "passage", F.lit(0).alias("from"), strings.alias("to"))
 
-    few = different.join(meeting.where(F.col("meeting") <= MEETING), "anchor").select("anchor", "ahead", "around", "n", "passage")
+    # Few passages meet others, so their bytes are picked out once for both ways of comparing them.
+    met = stage(different.join(meeting.hint("merge"), "anchor").select("anchor", "ahead", "around", "n", "passage", "meeting"), "repeats-met")
+    few = met.where(F.col("meeting") <= MEETING).drop("meeting")
     few = few.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(_sort_meetings, "anchor long, passage long, from int, to int")
 
-    many = different.join(meeting.where(F.col("meeting") > MEETING), "anchor")
+    many = met.where(F.col("meeting") > MEETING)
     many = many.select("anchor", "passage", "n", "ahead", "around", F.explode(F.sequence(F.lit(0), strings - 1)).alias("from"))
     content = F.xxhash64(F.col("ahead") - F.col("from"), F.substring(F.col("around"), F.col("from") + 1, F.lit(SYMBOLS - 1)))
     many = stage(many.select("anchor", "passage", "n", "from", content.alias("content")), "repeats-strings")
