@@ -183,10 +183,11 @@ def owner_label_habits(spark: SparkSession, tables_dir: str) -> DataFrame:
     ``financial``, ``spaced``, ``hui``, ``no_ci``, ``chinese``): distinct lines and
     notebooks, to find owners or devices that write non-canonical labels.
     Lines with no label of the form 第...次 at all are left out."""
-    entries = feed_entries(spark, tables_dir, ["owner_id", "line", "ordinal"])
+    parsed = parse_entries(tables.note_lines(spark, tables_dir).select(*LINE_KEY, "owner_id", "line"))
     variant = label_variant(F.col("line"), F.col("ordinal"))
-    kept = entries.select("owner_id", "book_id", variant.alias("variant")).where(F.col("variant").isNotNull())
-    return kept.groupBy("owner_id", "variant").agg(
+    # The spelling is found before copies collapse, so no line text is shuffled.
+    spelled = parsed.select(*LINE_KEY, "owner_id", variant.alias("variant")).where(F.col("variant").isNotNull())
+    return collapse_copies(spelled, LINE_KEY).groupBy("owner_id", "variant").agg(
         F.count(F.lit(1)).alias("n_lines"), F.countDistinct("book_id").alias("n_books")
     )
 
@@ -469,10 +470,14 @@ def note_length_quantiles(spark: SparkSession, tables_dir: str, accuracy: int =
     )
 
 
-def distinct_notes_per_owner(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Per owner: exact count of lines with a note and an HyperLogLog++ estimate of distinct notes."""
+def distinct_notes_per_owner(spark: SparkSession, tables_dir: str, lg_buckets: int = 14) -> DataFrame:
+    """Per owner: exact count of lines with a note and a HyperLogLog estimate of distinct notes.
+
+    A sketch grows with its owner's notes up to ``2 ** lg_buckets`` buckets; with 14 its
+    standard error is below 1%.
+    """
     entries = feed_entries(spark, tables_dir, ["owner_id", "note"]).where(F.col("note").isNotNull())
     per_owner = entries.groupBy("owner_id").agg(
-        F.count(F.lit(1)).alias("n_lines"), F.approx_count_distinct("note", rsd).alias("_approx")
+        F.count(F.lit(1)).alias("n_lines"), F.hll_sketch_estimate(F.hll_sketch_agg("note", lg_buckets)).alias("_approx")
     )
     return per_owner.select("owner_id", "n_lines", F.least("_approx", "n_lines").cast("bigint").alias("approx_distinct"))

@@ -69,11 +69,10 @@ NOTEBOOK_AUDIT_SQL = audit_sql(NOTEBOOK_ENTRIES_SQL, "notebook_id")
 
 def notebook_text_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per notebook: BOM, line endings, final terminator, line count and length of its text."""
-    exports = tables.notebooks(spark, tables_dir).select("notebook_id", "owner_id", "text")
-    one = exports.dropDuplicates(["notebook_id"])
+    exports = tables.notebooks(spark, tables_dir)
     text = F.col("text")
     present = text.isNotNull()
-    return one.select(
+    profiles = exports.select(
         "notebook_id",
         "owner_id",
         text.isNull().alias("text_null"),
@@ -83,6 +82,8 @@ def notebook_text_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.when(present, line_count(text)).cast("int").alias("n_lines"),
         F.when(present, F.length(text)).cast("int").alias("n_chars"),
     )
+    # Repeated exports have equal profiles, so only these short rows are shuffled.
+    return profiles.distinct()
 
 
 # Reference SQL: one profile row per notebook.

@@ -108,3 +108,10 @@ def test_lenient_audit_matches_brute_force(spark, small_dir, odd_dir, which):
     want = {k: brute_audit(v) for k, v in by_book.items()}
     got = {r["book_id"]: tuple(r[c] for c in AUDIT_COLUMNS) for r in feed.lenient_audit_sequences(spark, d).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("job, wide", [(feed.owner_label_habits, "line"), (notebooks.notebook_text_profile, "text")])
+def test_whole_lines_and_texts_are_not_shuffled(spark, small_dir, job, wide):
+    plan = job(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    grouped = [x for x in plan.splitlines() if "Aggregate [" in x]
+    assert grouped and not any(f"{wide}#" in x for x in grouped)
