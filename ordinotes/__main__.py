@@ -15,7 +15,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from ordinotes.plans import feed, loads, notebooks
+from ordinotes.plans import feed, loads, notebooks, renumber
 from ordinotes.session import RECOMMENDED_CONF
 
 # Batch jobs that take (spark, tables_dir) and return a DataFrame.
@@ -53,6 +53,7 @@ JOBS = {
     "validate_note_lines": loads.validate_note_lines,
     "write_entries_by_owner": loads.write_entries_by_owner,
     "export_notebook_texts": loads.export_notebook_texts,
+    "renumber_notebooks": renumber.renumber_notebooks,
 }
 
 
