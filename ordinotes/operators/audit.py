@@ -84,6 +84,34 @@ def with_prior_max_blocked(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.join(summary, keys, "left")
 
 
+def _audit_by_first_lines(lines: DataFrame, keys: list[str]) -> DataFrame:
+    """Per key: row counts, largest ordinal and rows out of order, from one pass over the input.
+
+    The counts come from the per-key summary, so the summary and the rows joined to
+    it need the same columns and filters of ``lines`` and share one shuffle of them.  The
+    join compares keys null-safely for the same reason: a plain one would filter null keys
+    out of the summary only.
+    """
+    copies = F.col("copies")
+    ordinal = F.col("ordinal")
+    per_ordinal = lines.groupBy(*keys, "ordinal").agg(F.min("line_no").alias("first_line"), F.sum(copies).alias("copies"))
+    summary = per_ordinal.groupBy(*keys).agg(
+        F.sum(copies).alias("n_lines"),
+        F.sum(F.when(ordinal.isNull(), copies).otherwise(0)).alias("n_unparsed"),
+        F.max(ordinal).alias("max_ordinal"),
+        F.count(ordinal).alias("_n_distinct"),
+        F.collect_list(F.when(ordinal.isNotNull(), F.struct("first_line", "ordinal"))).alias("firsts"),
+    )
+    same_key = [lines[k].eqNullSafe(summary[k]) for k in keys]
+    rows = lines.join(summary, same_key).select(lines["*"], *[summary[c] for c in summary.columns if c not in keys])
+    late = ordinal < prior_max(F.col("firsts"), F.col("line_no"))
+    per_key = rows.groupBy(*keys).agg(
+        *[F.max(c).alias(c) for c in ("n_lines", "n_unparsed", "max_ordinal", "_n_distinct")],
+        F.sum(F.when(late, copies).otherwise(0)).alias("n_out_of_order"),
+    )
+    return per_key.withColumn("_n_parsed", F.col("n_lines") - F.col("n_unparsed"))
+
+
 def audit_sequences(
     entries: DataFrame, keys: Sequence[str], weight: str | None = None, bounded_ordinals: bool = True
 ) -> DataFrame:
@@ -98,17 +126,19 @@ def audit_sequences(
     """
     keys = list(keys)
     lines = weighted_lines(entries, keys, weight)
-    rows = with_prior_max(lines, keys) if bounded_ordinals else with_prior_max_blocked(lines, keys)
     copies = F.col("copies")
     ordinal = F.col("ordinal")
-    per_key = rows.groupBy(*keys).agg(
-        F.sum(copies).alias("n_lines"),
-        F.sum(F.when(ordinal.isNull(), copies).otherwise(0)).alias("n_unparsed"),
-        F.sum(F.when(ordinal.isNotNull(), copies).otherwise(0)).alias("_n_parsed"),
-        F.sum(F.when(ordinal < F.col("prior_max"), copies).otherwise(0)).alias("n_out_of_order"),
-        F.max("max_ordinal").alias("max_ordinal"),
-        F.max("n_distinct").alias("_n_distinct"),
-    )
+    if bounded_ordinals:
+        per_key = _audit_by_first_lines(lines, keys)
+    else:
+        per_key = with_prior_max_blocked(lines, keys).groupBy(*keys).agg(
+            F.sum(copies).alias("n_lines"),
+            F.sum(F.when(ordinal.isNull(), copies).otherwise(0)).alias("n_unparsed"),
+            F.sum(F.when(ordinal.isNotNull(), copies).otherwise(0)).alias("_n_parsed"),
+            F.sum(F.when(ordinal < F.col("prior_max"), copies).otherwise(0)).alias("n_out_of_order"),
+            F.max("max_ordinal").alias("max_ordinal"),
+            F.max("n_distinct").alias("_n_distinct"),
+        )
     distinct = F.coalesce(F.col("_n_distinct"), F.lit(0))
     return per_key.select(
         *keys,

@@ -7,6 +7,7 @@ import random
 import pytest
 
 from ordinotes.operators import audit as A
+from ordinotes.plans import feed
 
 SCHEMA = "key string, line_no int, ordinal int"
 
@@ -183,3 +184,10 @@ def test_audit_runs_match_brute_force(spark):
     assert got == want
     assert got[("runs", 10)][2:] == (5, 0, 5, 0, 0, 0)
     assert got[("late_start", 0)][:2] == (1, 2)
+
+
+def test_audit_scans_its_input_once(spark, small_dir):
+    audit = feed.audit_notebooks(spark, small_dir)
+    audit.collect()
+    plan = audit._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("FileScan") == 1

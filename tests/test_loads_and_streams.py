@@ -206,6 +206,44 @@ def test_stream_audit_late_lines_reflag_earlier_rows(spark, scratch_dir):
     assert sum(r[-1] for r in got) > 0
 
 
+def test_stream_audit_appended_lines_read_no_history_and_replay_is_harmless(spark, scratch_dir, monkeypatch):
+    # Made-up deliveries: one notebook that grows at its end, then a late line.
+    chunks = [[(1, n, f"{canonical_label(n)} n", 5, T0) for n in range(i, i + 3)] for i in (2, 5, 8)]
+    chunks.append([(1, 1, "第九次 late", 5, T0)])
+    landing, base = f"{scratch_dir}/landing", f"{scratch_dir}/state"
+    read = []
+    earlier = S._earlier
+    monkeypatch.setattr(S, "_earlier", lambda spark, folder, batch_id: read.append(folder) or earlier(spark, folder, batch_id))
+
+    def run():
+        read.clear()
+        S.stream_audit_sequences(S.feed_stream(spark, landing), base, f"{base}/cp").awaitTermination()
+        return f"{base}/rows" in read
+
+    rows = []
+    for chunk in chunks:
+        rows += chunk
+        spark.createDataFrame(chunk, FEED).coalesce(1).write.mode("append").parquet(landing)
+        assert run() == (chunk is chunks[-1])
+    want = _rows(A.audit_sequences(parse_entries(spark.createDataFrame(rows, FEED)), ["book_id"]), ["book_id", *A.AUDIT_COLUMNS])
+    assert _rows(S.audit_table(spark, base), ["book_id", *A.AUDIT_COLUMNS]) == want
+
+    # Without its commit the last batch counts as unfinished and runs again under the same id.
+    for name in ("3", ".3.crc"):
+        os.remove(f"{base}/cp/commits/{name}")
+    assert run()
+    assert _rows(S.audit_table(spark, base), ["book_id", *A.AUDIT_COLUMNS]) == want
+
+
+def test_one_owner_is_read_from_its_folder(spark, small_dir, scratch_dir):
+    entries = loads.write_entries_by_owner(spark, small_dir, f"{scratch_dir}/owners")
+    owner = entries.where("owner_id is not null").first().owner_id
+    got = loads.read_owner(spark, f"{scratch_dir}/owners", owner)
+    assert got.dtypes == entries.dtypes
+    assert _rows(got, ["book_id", "line_no"]) == _rows(entries.where(F.col("owner_id") == owner), ["book_id", "line_no"])
+    assert loads.read_owner(spark, f"{scratch_dir}/owners", -5).count() == 0
+
+
 def test_daily_entries_watermark_drops_late_lines(spark, scratch_dir):
     landing, out, cp = f"{scratch_dir}/landing", f"{scratch_dir}/days", f"{scratch_dir}/cp"
 
