@@ -1,13 +1,12 @@
 """Line deduplication by pairwise alignment.
 
-Documents that share rare lines are aligned with patience diff: lines that occur once
+Documents that share a passage are aligned with patience diff: lines that occur once
 in each of the two are matched in order, and matches grow over their equal neighbours.
 Blocks that the two have in common go from the later document, the one with the larger id.
 
-A shared line pairs a document with the first document that holds the line, not with all
-of them, so a group of copies makes as many pairs as it has members.  A line that
-over ``RARE`` documents hold is used only where no rarer shared line is next to
-it; a block around a rarer line grows over it.
+A passage is a run of lines just long enough to be deleted.  Each pairs a document with
+the first document that holds the passage, not with all of them, so a group of copies
+makes as many pairs as it has members, and every block has a partner for each of its lines.
 """
 
 from __future__ import annotations
@@ -23,8 +22,11 @@ from pyspark.sql import functions as F
 
 from ordinotes.llm.store import stage
 
-#: Documents that may hold a rare line, and characters of the shortest block to delete.
-RARE, BLOCK_CHARS = 20, 50
+#: Characters of the shortest block to delete.
+BLOCK_CHARS = 50
+#: Odd multiplier of the passages' polynomial hash, and its inverse modulo 2**64.
+BASE = 0x9E3779B97F4A7C15
+INVERSE = pow(BASE, -1, 2**64)
 
 
 def _in_order(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -74,24 +76,46 @@ def common_blocks(a: list, b: list) -> list[tuple[int, int, int]]:
     return [tuple(block) for block in blocks]
 
 
-def _partners(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Earlier documents to align each one with, from its shared lines in order."""
-    for b in batches:
-        rows, others = [], []
-        for row, shared in zip(b["row"], b["shared"]):
-            found, run, last = set(), [], None
-            for s in [*shared, None]:
-                if run and (s is None or s["at"] != last + 1):
-                    rare = [r["holder"] for r in run if r["holders"] <= RARE]
-                    found.update(rare or [r["holder"] for r in run])
-                    run = []
-                if s is not None:
-                    run.append(s)
-                    last = s["at"]
-            found.discard(row)
-            rows += [row] * len(found)
-            others += found
-        yield pd.DataFrame({"row": np.array(rows, dtype=np.int64), "other": np.array(others, dtype=np.int64)})
+def _powers(base: int, n: int) -> np.ndarray:
+    """``base`` to the powers from 0 to ``n - 1``, modulo 2**64."""
+    out = np.full(n, base, dtype=np.uint64)
+    out[:1] = 1
+    return np.multiply.accumulate(out)
+
+
+def passages(lines: np.ndarray, chars: np.ndarray, sizes: np.ndarray, shortest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts, ends and hashes of the shortest runs of lines with ``shortest`` characters.
+
+    ``lines`` and ``chars`` hold all documents in turn, with ``sizes`` lines each.  For every line
+    there is the run that starts with it and the run that ends with it, if its document has one.
+    Any block of at least ``shortest`` characters is covered by the runs inside it.
+    """
+    n = len(lines)
+    at = np.arange(n)
+    ends = np.cumsum(sizes)
+    sums = np.concatenate(([0], np.cumsum(chars, dtype=np.int64)))
+    to = np.maximum(np.searchsorted(sums, sums[:-1] + shortest), at + 1)
+    since = np.minimum(np.searchsorted(sums, sums[1:] - shortest, side="right") - 1, at)
+    forth = to <= np.repeat(ends, sizes)
+    back = since >= np.repeat(ends - sizes, sizes)
+    # A run that is the shortest from both of its ends counts once.
+    back &= to[since] != at + 1
+    start, end = np.concatenate((at[forth], since[back])), np.concatenate((to[forth], at[back] + 1))
+    hashed = np.concatenate((np.zeros(1, dtype=np.uint64), np.cumsum(lines.astype(np.int64).view(np.uint64) * _powers(BASE, n))))
+    return start, end, ((hashed[end] - hashed[start]) * _powers(INVERSE, n)[start]).view(np.int64)
+
+
+def _passage_hashes(shortest: int):
+    @F.pandas_udf("array<long>")
+    def hashes(lines: pd.Series, chars: pd.Series) -> pd.Series:
+        sizes = lines.map(len).to_numpy(dtype=np.int64)
+        if not sizes.sum():
+            return pd.Series([[]] * len(lines))
+        start, _, found = passages(np.concatenate(lines.tolist()), np.concatenate(chars.tolist()), sizes, shortest)
+        order = np.argsort(start, kind="stable")
+        return pd.Series(np.split(found[order], np.searchsorted(start[order], np.cumsum(sizes)[:-1])))
+
+    return hashes
 
 
 def _align(shortest: int):
@@ -122,14 +146,12 @@ def delete_shared_blocks(docs: DataFrame, shortest: int = BLOCK_CHARS) -> DataFr
         "doc_id", "row", F.transform(lines, lambda x: F.xxhash64(x)).alias("lines"), F.transform(lines, lambda x: F.length(x)).alias("chars"),
     )
     known = stage(known.dropDuplicates(["row"]), "align-lines")
-    places = known.select("doc_id", "row", F.posexplode("lines").alias("at", "line"))
+    places = stage(known.select("doc_id", "row", F.explode(_passage_hashes(shortest)("lines", "chars")).alias("passage")), "align-passages")
     age = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
-    holders = places.select("line", "doc_id", "row").distinct().groupBy("line").agg(F.min(age).alias("first"), F.count("*").alias("holders"))
-    holders = stage(holders.where("holders > 1").select("line", F.col("first.row").alias("holder"), "holders"), "align-holders")
-    # The first holder of a line has nothing to delete there.
-    shared = places.select("row", "at", "line").join(holders, "line").where("row <> holder")
-    shared = shared.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("at", "holder", "holders"))).alias("shared"))
-    pairs = stage(shared.mapInPandas(_partners, "row long, other long"), "align-pairs")
+    holders = places.groupBy("passage").agg(F.min(age).alias("first"), (F.min("row") < F.max("row")).alias("shared"))
+    holders = stage(holders.where("shared").select("passage", F.col("first.row").alias("other")), "align-holders")
+    # The first holder of a passage has nothing to delete there.
+    pairs = stage(places.join(holders, "passage").where("row <> other").select("row", "other").distinct(), "align-pairs")
     earlier = known.select(F.col("row").alias("other"), F.col("lines").alias("earlier"))
     aligned = pairs.join(earlier, "other").join(known.select("row", "lines", "chars"), "row").select("row", "lines", "chars", "earlier")
     blocks = aligned.mapInPandas(_align(shortest), "row long, from int, to int")

@@ -78,6 +78,15 @@ def test_blocks_of_earlier_documents_go(spark):
     assert [got[i].kept for i in (3, 4, 5)] == ["own line", None, ""]
 
 
+def test_every_passage_meets_its_first_holder(spark):
+    common, short = words(7, 12), ["short line one", "short line two", "short line three", "short line four"]
+    rows = [(i, f"{common}\nown {i}") for i in range(30)] + [(30 + i, f"{line}\nother {i}") for i, line in enumerate(short)]
+    # A rarer line beside the common one has a first holder without it; the short lines' first holders lack their passage.
+    rows += [(40, f"rare\n{words(8, 12)}"), (41, f"rare\n{common}\nleft"), (42, "\n".join(["before", *short])), (43, "\n".join([*short, "after"]))]
+    got = {r.doc_id: r.kept for r in alignment.delete_shared_blocks(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert {i: got[i] for i in (0, 29, 40, 41, 42, 43)} == {0: rows[0][1], 29: "own 29", 40: rows[34][1], 41: "rare\nleft", 42: rows[36][1], 43: "after"}
+
+
 def test_contamination_marks_words_of_windows(spark):
     item = words(3, 30)
     w = item.split()
