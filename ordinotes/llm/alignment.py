@@ -2,7 +2,8 @@
 
 Documents that share a passage are aligned with patience diff: lines that occur once
 in each of the two are matched in order, and matches grow over their equal neighbours.
-Blocks that the two have in common go from the later document, the one with the larger id.
+What this leaves, such as a passage that one of the two repeats or has in another place, is
+then looked up in the whole earlier document.  Blocks that the two have in common go from the later document, the one with the larger id.
 
 A passage is a run of lines just long enough to be deleted.  Each pairs a document with
 the first document that holds the passage, not with all of them, so a group of copies
@@ -118,13 +119,28 @@ def _passage_hashes(shortest: int):
     return hashes
 
 
+def shared_runs(lines: np.ndarray, chars: np.ndarray, earlier: np.ndarray, earlier_chars: np.ndarray, shortest: int) -> list[tuple[int, int]]:
+    """Runs of ``lines``, as start and end, made up of all blocks of at least ``shortest`` characters that ``earlier`` has anywhere."""
+    sums = np.concatenate(([0], np.cumsum(chars)))
+    shared = np.zeros(len(lines) + 2, dtype=bool)
+    for start, _, n in common_blocks(lines.tolist(), earlier.tolist()):
+        if sums[start + n] - sums[start] >= shortest:
+            shared[start + 1:start + n + 1] = True
+    if not shared[1:-1].all():
+        start, end, found = passages(lines, chars, np.array([len(lines)]), shortest)
+        held = np.isin(found, passages(earlier, earlier_chars, np.array([len(earlier)]), shortest)[2])
+        edges = np.bincount(start[held], minlength=len(lines) + 1) - np.bincount(end[held], minlength=len(lines) + 1)
+        shared[1:] |= np.cumsum(edges) > 0
+    edges = np.flatnonzero(shared[1:] != shared[:-1]).tolist()
+    return list(zip(edges[::2], edges[1::2]))
+
+
 def _align(shortest: int):
     def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             out = []
-            for row, lines, chars, earlier in zip(b["row"], b["lines"], b["chars"], b["earlier"]):
-                sums = np.concatenate(([0], np.cumsum(chars)))
-                out += [(row, s, s + n) for s, _, n in common_blocks(lines.tolist(), earlier.tolist()) if sums[s + n] - sums[s] >= shortest]
+            for row, *both in zip(b["row"], b["lines"], b["chars"], b["earlier"], b["earlier_chars"]):
+                out += [(row, start, end) for start, end in shared_runs(*both, shortest)]
             yield pd.DataFrame(out, columns=["row", "from", "to"])
 
     return align
@@ -134,7 +150,7 @@ def delete_shared_blocks(docs: DataFrame, shortest: int = BLOCK_CHARS) -> DataFr
     """Delete blocks of lines that an earlier document has as well.
 
     Takes ``doc_id`` and ``text``; other columns are ignored.  Returns, for each row,
-    ``doc_id, n_lines, n_deleted, spans, kept``: ``spans`` are the aligned blocks as line numbers from 0, which
+    ``doc_id, n_lines, n_deleted, spans, kept``: ``spans`` are runs of such blocks as line numbers from 0, which
     may overlap, and ``kept`` is the text of the other lines.  Only blocks of at least
     ``shortest`` characters go.  Blocks are judged on the input.  A null text has no lines and
     stays null; of documents without an id, which come last, the order follows from a hash.
@@ -152,8 +168,8 @@ def delete_shared_blocks(docs: DataFrame, shortest: int = BLOCK_CHARS) -> DataFr
     holders = stage(holders.where("shared").select("passage", F.col("first.row").alias("other")), "align-holders")
     # The first holder of a passage has nothing to delete there.
     pairs = stage(places.join(holders, "passage").where("row <> other").select("row", "other").distinct(), "align-pairs")
-    earlier = known.select(F.col("row").alias("other"), F.col("lines").alias("earlier"))
-    aligned = pairs.join(earlier, "other").join(known.select("row", "lines", "chars"), "row").select("row", "lines", "chars", "earlier")
+    earlier = known.select(F.col("row").alias("other"), F.col("lines").alias("earlier"), F.col("chars").alias("earlier_chars"))
+    aligned = pairs.join(earlier, "other").join(known.select("row", "lines", "chars"), "row").select("row", "lines", "chars", "earlier", "earlier_chars")
     blocks = aligned.mapInPandas(_align(shortest), "row long, from int, to int")
     spans = stage(blocks.groupBy("row").agg(F.sort_array(F.collect_set(F.struct("from", "to"))).alias("spans")), "align-spans")
 

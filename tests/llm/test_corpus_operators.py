@@ -87,6 +87,22 @@ def test_every_passage_meets_its_first_holder(spark):
     assert {i: got[i] for i in (0, 29, 40, 41, 42, 43)} == {0: rows[0][1], 29: "own 29", 40: rows[34][1], 41: "rare\nleft", 42: rows[36][1], 43: "after"}
 
 
+def test_shared_blocks_equal_brute_force(spark):
+    random.seed(11)
+    texts = [[random.choice(["", "a", "bb", "ccc", "dddd", "e" * 7]) for _ in range(random.randint(1, 12))] for _ in range(60)]
+    # A passage that the later document repeats, and two in another order.
+    texts += [["x" * 9, "y" * 9], ["x" * 9, "own", "x" * 9], ["y" * 9, "x" * 9]]
+    expected, seen = {}, set()
+    for i, lines in enumerate(texts):
+        runs = [(a, b) for a in range(len(lines)) for b in range(a + 1, len(lines) + 1) if len("".join(lines[a:b])) >= 8]
+        gone = {k for a, b in runs if tuple(lines[a:b]) in seen for k in range(a, b)}
+        seen |= {tuple(lines[a:b]) for a, b in runs}
+        expected[i] = (len(gone), "\n".join(x for k, x in enumerate(lines) if k not in gone))
+    rows = [(i, "\n".join(lines)) for i, lines in enumerate(texts)]
+    got = alignment.delete_shared_blocks(spark.createDataFrame(rows, "doc_id long, text string"), shortest=8).collect()
+    assert {r.doc_id: (r.n_deleted, r.kept) for r in got} == expected
+
+
 def test_contamination_marks_words_of_windows(spark):
     item = words(3, 30)
     w = item.split()
