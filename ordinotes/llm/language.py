@@ -182,16 +182,18 @@ def train(counts: dict[tuple[str, str], int], pieces: list[str], rounds: int = 4
 
 
 def fit(docs: DataFrame, language: Column | str = "lang", pieces: list[str] | None = None, sample: int = 400) -> PieceModel:
-    """Learn from about ``sample`` documents of each language, chosen by a hash of their text.
+    """Learn from about ``sample`` different texts of each language, chosen by their hash.
 
+    Copies of a text count once, so they neither crowd out a language's other texts nor add to the sample.
     Rows with a null language are left out.  Without any, the model has no language and
     predicts ``und``.
     """
     language = F.col(language) if isinstance(language, str) else language
-    known = docs.select(language.cast("string").alias("language"), "text").where("language is not null and text is not null")
-    sizes = known.groupBy("language").count()
-    draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1e6
-    chosen = known.join(F.broadcast(sizes), "language").where(draw * F.col("count") < sample).select("language", "text")
+    known = docs.select(language.cast("string").alias("language"), "text", F.xxhash64("text").alias("key")).where("language is not null and text is not null")
+    sizes = known.groupBy("language").agg(F.countDistinct("key").alias("texts"))
+    draw = F.pmod("key", F.lit(1_000_000)) / 1e6
+    chosen = known.join(F.broadcast(sizes), "language").where(draw * F.col("texts") < sample)
+    chosen = chosen.dropDuplicates(["language", "key"]).select("language", "text")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:

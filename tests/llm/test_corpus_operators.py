@@ -166,3 +166,11 @@ def test_quality_and_language_learn(spark, monkeypatch):
     model = language.fit(table.where("lang = 'en'").union(german), pieces=sorted(set("▁abcdefghijklmnopqrstuvwxyz") | {"▁the", "▁der", "▁und", "▁and"}))
     got = {r.text: r.lang_pred for r in language.identify(spark.createDataFrame([("the garden",), ("und der Garten",), ("12 3",), (None,)], "text string"), model).collect()}
     assert got == {"the garden": "en", "und der Garten": "de", "12 3": "und", None: "und"}
+
+
+def test_language_sample_counts_copies_once(spark, monkeypatch):
+    monkeypatch.setattr(language, "train", lambda counts, pieces: counts)
+    texts = spark.range(50).select(F.lit("de").alias("lang"), F.concat(F.lit("haus "), F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij")).alias("text"))
+    copies = spark.range(20_000).select(F.lit("de").alias("lang"), F.lit("haus garten").alias("text"))
+    counts = language.fit(texts.union(copies), pieces=[], sample=100)
+    assert counts[("de", "▁haus")] == 51 and counts[("de", "▁garten")] == 1 and len(counts) == 52
