@@ -22,6 +22,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordinotes.llm.store import stage
+
 LETTERS = re.compile(r"[^\W\d_]+")
 #: Longest piece used, and the part of a longer word that is scored at once.
 PIECE, SPAN = 8, 20
@@ -51,6 +53,11 @@ def words(text: str | None) -> list[str]:
     return ["▁" + w for w in LETTERS.findall((text or "").lower())]
 
 
+def parts(word: str) -> list[str]:
+    """``word`` cut into consecutive parts of at most ``SPAN`` characters."""
+    return [word[a:a + SPAN] for a in range(0, len(word), SPAN)]
+
+
 def _codes(text: str) -> np.ndarray:
     """Code points, from 1; spread over all bits so that a polynomial of them is a usable hash."""
     return (np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype="<u4").astype(np.uint64) + np.uint64(1)) * SPREAD
@@ -120,11 +127,11 @@ class PieceModel:
             new = found
         for start in range(0, len(new), 20_000):
             batch = sorted(new[start:start + 20_000], key=len)
-            parts = [(i, w[a:a + SPAN]) for i, w in enumerate(batch) for a in range(0, len(w), SPAN)]
+            cut = [(i, p) for i, w in enumerate(batch) for p in parts(w)]
             total = np.zeros((len(batch), len(self.languages)))
-            parts.sort(key=lambda p: len(p[1]))
-            for a in range(0, len(parts), 2_000):
-                some = parts[a:a + 2_000]
+            cut.sort(key=lambda p: len(p[1]))
+            for a in range(0, len(cut), 2_000):
+                some = cut[a:a + 2_000]
                 ends = np.array([len(p) for _, p in some])
                 sums = self.forward(self.lattice([p for _, p in some]))[ends, np.arange(len(some))]
                 np.add.at(total, [i for i, _ in some], np.log(sums))
@@ -154,11 +161,12 @@ def train(counts: dict[tuple[str, str], int], pieces: list[str], rounds: int = 4
     languages = sorted({lang for lang, _ in counts})
     n = len(languages)
     model = PieceModel(languages, {p: i for i, p in enumerate(pieces)}, np.vstack((np.full((len(pieces), n), 1 / max(1, len(pieces))), np.zeros((1, n)))))
-    found = sorted({w[:SPAN] for _, w in counts}, key=lambda w: (len(w), w))
+    found = sorted({p for _, w in counts for p in parts(w)}, key=lambda w: (len(w), w))
     place = {w: i for i, w in enumerate(found)}
     weight = np.zeros((len(found), n))
     for (lang, w), c in counts.items():
-        weight[place[w[:SPAN]], languages.index(lang)] += c
+        for p in parts(w):
+            weight[place[p], languages.index(lang)] += c
     batches = [(model.lattice(found[a:a + 5_000]), np.array([len(w) for w in found[a:a + 5_000]]), weight[a:a + 5_000]) for a in range(0, len(found), 5_000)]
     for _ in range(rounds):
         expected = np.full((len(pieces), n), smoothing)
@@ -185,6 +193,8 @@ def fit(docs: DataFrame, language: Column | str = "lang", pieces: list[str] | No
     """Learn from about ``sample`` different texts of each language, chosen by their hash.
 
     Copies of a text count once, so they neither crowd out a language's other texts nor add to the sample.
+    Words are counted in parts of ``SPAN`` characters, as they are scored.  Of each language the
+    ``200 * sample`` most frequent parts are used, so what reaches the driver grows with the languages only.
     Rows with a null language are left out.  Without any, the model has no language and
     predicts ``und``.
     """
@@ -199,12 +209,15 @@ def fit(docs: DataFrame, language: Column | str = "lang", pieces: list[str] | No
         for b in batches:
             counts: Counter = Counter()
             for lang, text in zip(b["language"], b["text"]):
-                counts.update((lang, w[:SPAN]) for w in words(text))
+                counts.update((lang, p) for w in words(text) for p in parts(w))
             yield pd.DataFrame([(lang, w, c) for (lang, w), c in counts.items()], columns=["language", "word", "n"])
 
     counted = chosen.mapInPandas(run, "language string, word string, n long").groupBy("language", "word").agg(F.sum("n").alias("n"))
+    counted = stage(counted, "language-words")
     # Common words teach most; the bound keeps what reaches the driver small.
-    got = counted.orderBy(F.desc("n"), "language", "word").limit(200 * sample).collect()
+    got = []
+    for r in counted.select("language").distinct().collect():
+        got += counted.where(F.col("language") == r.language).orderBy(F.desc("n"), "word").limit(200 * sample).collect()
     return train({(r.language, r.word): r.n for r in got}, pieces if pieces is not None else vocabulary())
 
 

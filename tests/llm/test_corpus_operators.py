@@ -174,3 +174,17 @@ def test_language_sample_counts_copies_once(spark, monkeypatch):
     copies = spark.range(20_000).select(F.lit("de").alias("lang"), F.lit("haus garten").alias("text"))
     counts = language.fit(texts.union(copies), pieces=[], sample=100)
     assert counts[("de", "▁haus")] == 51 and counts[("de", "▁garten")] == 1 and len(counts) == 52
+
+
+def test_language_learns_from_all_words_of_each(spark, monkeypatch):
+    learn = language.train
+    monkeypatch.setattr(language, "train", lambda counts, pieces: counts)
+    letters = "abcdefghijklmno"
+    texts = {lang: " ".join(first + a + b for a in letters for b in letters[:10]) for lang, first in (("aa", "x"), ("bb", "y"))}
+    texts["cc"] = "p" * 19 + "q" * 20 + "r"
+    counts = language.fit(spark.createDataFrame(list(texts.items()), "lang string, text string"), pieces=[], sample=1)
+    assert {lang: sum(name == lang for name, _ in counts) for lang in texts} == {"aa": 150, "bb": 150, "cc": 3}
+    assert {w for lang, w in counts if lang == "cc"} == {"▁" + "p" * 19, "q" * 20, "r"}
+    # Words given whole are learned from to their end as well.
+    model = learn({("cc", "▁" + texts["cc"]): 1}, ["p", "q", "r", "▁"])
+    assert model.probabilities[model.pieces["q"], 0] > 0.4
