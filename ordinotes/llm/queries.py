@@ -8,7 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordinotes.llm import alignment, decontaminate, language, mixing, quality, repeats, shards, simhash, store, topk, warc
+from ordinotes.llm import (
+    alignment, decontaminate, language, minhash, mixing, prefixes, quality, ranking, repeats, shards, simhash, store, topk, warc
+)
 from ordinotes.sources.tables import read_table
 
 
@@ -105,3 +107,26 @@ def without_shared_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the blocks of lines that an earlier one has as well."""
     out = alignment.delete_shared_blocks(read_table(spark, tables_dir, "documents"))
     return out.select("doc_id", "n_lines", "n_deleted", "kept")
+
+
+def benchmark_rankings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best."""
+    docs, items = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark")
+    return ranking.rank(docs, items, k=20)
+
+
+def conversation_prefixes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trie of all conversations, each rebuilt with up to five turns from the first of its hundred."""
+    conv = F.col("conv_id")
+    trie = prefixes.prefix_trie(read_table(spark, tables_dir, "conversations"), conv - conv % 100, F.crc32(conv.cast("string")) % 6, longest_head=5)
+    ends = prefixes.end_digests(trie.ends)
+    return trie.nodes.join(ends, ["depth", "node"], "left").select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", F.col("saved_chars").alias("saved_tokens"),
+        F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
+    )
+
+
+def shingle_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share 80 % of their pairs of neighbouring words, and the one to keep of each."""
+    out = minhash.near_duplicates(read_table(spark, tables_dir, "documents"), shingle=2, percent=80)
+    return out.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
