@@ -17,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordinotes.llm.components import connected_components
@@ -142,12 +142,15 @@ def _row_key(docs: DataFrame):
 
 
 def _candidates(sets: DataFrame) -> DataFrame:
-    """``set_key, grouped`` for every set that shares a band with another; what bands join is one group."""
-    bands = sets.select("set_key", F.explode("bands").alias("band"))
-    hubs = bands.groupBy("band").agg(F.min("set_key").alias("hub"), F.max("set_key").alias("last")).where("hub <> last")
-    joined = bands.join(hubs.select("band", "hub"), "band").where("set_key <> hub")
-    groups = connected_components(joined.select(F.col("set_key").alias("a"), F.col("hub").alias("b")).distinct())
-    return groups.withColumnsRenamed({"node": "set_key", "component": "grouped"})
+    """``short, grouped`` for every set that shares a band with another; what bands join is one group.
+
+    ``short`` stands for the set's key in the many rows of bands.  Two sets with the same one become
+    candidates together, which does no harm.
+    """
+    bands = sets.select("short", F.explode("bands").alias("band"))
+    hubs = bands.withColumn("hub", F.min("short").over(Window.partitionBy("band"))).where("short <> hub")
+    groups = connected_components(hubs.select(F.col("short").alias("a"), F.col("hub").alias("b")))
+    return groups.withColumnsRenamed({"node": "short", "component": "grouped"})
 
 
 def similar_sets(docs: DataFrame, sets: DataFrame, shingle: int, percent: int, block: int = BLOCK) -> DataFrame:
@@ -157,14 +160,15 @@ def similar_sets(docs: DataFrame, sets: DataFrame, shingle: int, percent: int, b
     again.  A group of more than ``block`` candidates is dealt into blocks that are compared
     two at a time, each pair of blocks in a group of its own.
     """
-    members = stage(_candidates(sets).join(sets.select("set_key", "row", "n_shingles"), "set_key"), "minhash-candidates")
+    members = sets.select("short", "set_key", "row", "n_shingles").join(_candidates(sets).hint("merge"), "short").drop("short")
+    members = stage(members.distinct(), "minhash-candidates")
     need = F.greatest(F.ceil(F.count("*") / block), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int")
     members = members.join(members.groupBy("grouped").agg(need.alias("blocks")), "grouped")
     own = F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int")
     others = F.sequence(F.lit(0), F.col("blocks") - 1)
     pairs = F.transform(others, lambda o: F.least(o, own).cast("long") * (1 << 31) + F.greatest(o, own))
     members = members.select("row", "set_key", "grouped", pairs.alias("pairs"))
-    texts = docs.select(_row_key(docs).alias("row"), "text").join(members, "row")
+    texts = docs.select(_row_key(docs).alias("row"), "text").join(members.hint("merge"), "row")
     dealt = texts.select("grouped", F.explode("pairs").alias("pair"), "set_key", "text").repartition("grouped", "pair")
     return dealt.sortWithinPartitions("grouped", "pair", "set_key").mapInPandas(_confirm(shingle, percent), "a binary, b binary")
 
@@ -185,9 +189,10 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, bands:
     with batch_rows(docs.sparkSession, 500):
         signed_rows = stage(signed.mapInPandas(_sign(shingle, bands, rows), schema), "minhash-rows")
     named = signed_rows.where("set_key IS NOT NULL")
-    firsts = named.groupBy("set_key").agg(F.min("row").alias("row"), F.min("doc_id").alias("lowest"), F.max("n_shingles").alias("n_shingles"))
+    firsts = named.groupBy("set_key").agg(F.min("row").alias("row"), F.min("doc_id").alias("lowest"))
     firsts = stage(firsts, "minhash-sets")
-    sets = firsts.join(named.select("set_key", "row", "bands"), ["set_key", "row"]).dropDuplicates(["set_key"])
+    sets = named.select("set_key", "row", "n_shingles", "bands").join(firsts.select("set_key", "row").hint("merge"), ["set_key", "row"])
+    sets = sets.withColumn("short", F.xxhash64("set_key"))
     with batch_rows(docs.sparkSession, 500):
         links = connected_components(similar_sets(docs, sets, shingle, percent))
     of_set = firsts.join(links.withColumnRenamed("node", "set_key"), "set_key", "left")
