@@ -15,7 +15,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from ordinotes.plans import feed, loads, notebooks, renumber
+from ordinotes.plans import deliveries, feed, habits, loads, misplaced, notebooks, renumber
 from ordinotes.session import RECOMMENDED_CONF
 
 # Batch jobs that take (spark, tables_dir) and return a DataFrame.
@@ -54,6 +54,14 @@ JOBS = {
     "write_entries_by_owner": loads.write_entries_by_owner,
     "export_notebook_texts": loads.export_notebook_texts,
     "renumber_notebooks": renumber.renumber_notebooks,
+    "fewest_misplaced_entries": misplaced.fewest_misplaced_entries,
+    "delivery_delays": deliveries.delivery_delays,
+    "notebook_state_as_of": deliveries.notebook_state_as_of,
+    "redelivery_requests": deliveries.redelivery_requests,
+    "entry_subtotals": habits.entry_subtotals,
+    "time_to_next_entry": habits.time_to_next_entry,
+    "owner_retention": habits.owner_retention,
+    "owners_writing_together": habits.owners_writing_together,
 }
 
 

@@ -77,6 +77,25 @@ def running_sum_blocked(
     return joined.withColumn(out, F.col("_before") + F.col("_in_block")).drop(blk, "_in_block", "_before")
 
 
+def exact_quantiles(df: DataFrame, key: str, micros: str, percents: dict[str, int]) -> DataFrame:
+    """Per ``key``, the value of ``micros`` at each percentage of its sorted values, rounded up: ``key`` and one column each.
+
+    Values are first counted per second, which shows the second that holds a quantile and its place there, so
+    only the values of one second are ever sorted together.  NULL values do not count.
+    """
+    timed = df.where(F.col(micros).isNotNull()).select(key, F.col(micros).alias("_us"), F.floor(F.col(micros) / 1_000_000).alias("_slot"))
+    slots = timed.groupBy(key, "_slot").agg(F.count(F.lit(1)).alias("_n"))
+    whole = Window.partitionBy(key)
+    upto = F.sum("_n").over(whole.orderBy("_slot").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ranked = slots.select(key, "_slot", "_n", upto.alias("_upto"), F.sum("_n").over(whole).alias("_all"))
+    place = {name: F.ceil(F.col("_all") * percent / 100) - F.col("_upto") + F.col("_n") for name, percent in percents.items()}
+    places = ranked.select(key, "_slot", *[F.when(p.between(1, F.col("_n")), p).alias(f"_at{name}") for name, p in place.items()])
+    places = places.where(F.coalesce(*[F.col(f"_at{name}") for name in percents]).isNotNull())
+    number = F.row_number().over(Window.partitionBy(key, "_slot").orderBy("_us"))
+    near = timed.join(places, [key, "_slot"]).withColumn("_number", number)
+    return near.groupBy(key).agg(*[F.max(F.when(F.col("_number") == F.col(f"_at{name}"), F.col("_us"))).alias(name) for name in percents])
+
+
 def backdated(df: DataFrame, keys: Sequence[str], position: str = "line_no", ts: str = "written_at") -> DataFrame:
     """Rows written strictly earlier than some row at a smaller position, with ``prior_max``."""
     timed = df.where(F.col(ts).isNotNull())

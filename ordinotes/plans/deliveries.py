@@ -6,9 +6,13 @@ its first delivery (the earliest, then the one with the smallest id) tells its c
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ordinotes.operators.timeline import exact_quantiles, prior_max_blocked
 from ordinotes.plans.loads import BATCH, read_folder
 from ordinotes.sources import tables
 
@@ -26,38 +30,74 @@ def first_deliveries(deliveries: DataFrame, columns: list[str]) -> DataFrame:
 def delivery_delays(spark: SparkSession, tables_dir: str, late_after: int = 86_400) -> DataFrame:
     """Per owner: how long lines take from writing to arrival, and how many take ``late_after`` seconds or more.
 
-    The quantiles are exact.  Delays are first counted per second, which shows the second that
-    holds a quantile and its place there, so only the delays of one second are ever sorted together.
+    The quantiles are exact.
     """
     deliveries = tables.read_table(spark, tables_dir, tables.LINE_DELIVERIES)
     delay = F.expr("timestampdiff(MICROSECOND, written_at, arrived_at)")
     versions = first_deliveries(deliveries, ["owner_id", "written_at"]).select("owner_id", delay.alias("_us"))
-    versions = versions.withColumn("_slot", F.floor(F.col("_us") / 1_000_000))
-    slots = versions.groupBy("owner_id", "_slot").agg(
-        F.count(F.lit(1)).alias("_rows"),
-        F.count("_us").alias("_n"),
-        F.count_if(F.col("_us") >= late_after * 1_000_000).alias("_late"),
-        F.max("_us").alias("_max"),
+    owners = versions.groupBy("owner_id").agg(
+        F.count(F.lit(1)).alias("n_versions"),
+        (F.count(F.lit(1)) - F.count("_us")).alias("n_undated"),
+        F.count_if(F.col("_us") >= late_after * 1_000_000).alias("n_late"),
+        (F.max("_us") / 1_000_000).alias("max_delay"),
     )
-    owners = slots.groupBy("owner_id").agg(
-        F.sum("_rows").alias("n_versions"),
-        (F.sum("_rows") - F.sum("_n")).alias("n_undated"),
-        F.sum("_late").alias("n_late"),
-        (F.max("_max") / 1_000_000).alias("max_delay"),
+    quantiles = exact_quantiles(versions, "owner_id", "_us", {"_median": 50, "_p99": 99})
+    return owners.join(quantiles, "owner_id", "left").select(
+        "owner_id", "n_versions", "n_undated", "n_late",
+        (F.col("_median") / 1_000_000).alias("median_delay"), (F.col("_p99") / 1_000_000).alias("p99_delay"), "max_delay",
     )
 
-    owner = Window.partitionBy("owner_id")
-    upto = F.sum("_n").over(owner.orderBy("_slot").rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    ranked = slots.where("_n > 0").select("owner_id", "_slot", "_n", upto.alias("_upto"), F.sum("_n").over(owner).alias("_all"))
-    place = lambda percent: F.ceil(F.col("_all") * percent / 100) - F.col("_upto") + F.col("_n")
-    inside = lambda percent: F.when(place(percent).between(1, F.col("_n")), place(percent))
-    places = ranked.select("owner_id", "_slot", inside(50).alias("_median"), inside(99).alias("_p99")).where("_median > 0 OR _p99 > 0")
-    number = F.row_number().over(Window.partitionBy("owner_id", "_slot").orderBy("_us"))
-    near = versions.join(places, ["owner_id", "_slot"]).withColumn("_number", number)
-    at = lambda column: F.max(F.when(F.col("_number") == F.col(column), F.col("_us") / 1_000_000))
-    quantiles = near.groupBy("owner_id").agg(at("_median").alias("median_delay"), at("_p99").alias("p99_delay"))
-    return owners.join(quantiles, "owner_id", "left").select(
-        "owner_id", "n_versions", "n_undated", "n_late", "median_delay", "p99_delay", "max_delay"
+
+def with_periods(versions: DataFrame) -> DataFrame:
+    """Add ``current_from`` and ``current_to``, the time in which each version was its line's highest revision."""
+    higher = Window.partitionBy("book_id", "line_no").orderBy("revision").rowsBetween(1, Window.unboundedFollowing)
+    replaced = versions.withColumn("_to", F.min("arrived_at").over(higher))
+    current = F.col("_to").isNull() | (F.col("_to") > F.col("arrived_at"))
+    periods = {"current_from": F.when(current, F.col("arrived_at")), "current_to": F.when(current, F.col("_to"))}
+    return replaced.withColumns(periods).drop("_to")
+
+
+def month_starts(first: str = "2025-02-01", last: str = "2026-09-01") -> list[datetime]:
+    """Midnight on the first day of each month from ``first`` to ``last``."""
+    start, end = datetime.fromisoformat(first), datetime.fromisoformat(last)
+    months = range(start.year * 12 + start.month - 1, end.year * 12 + end.month)
+    return [datetime(m // 12, m % 12 + 1, 1) for m in months]
+
+
+def notebook_state_as_of(spark: SparkSession, tables_dir: str, moments: Sequence[datetime] | None = None) -> DataFrame:
+    """What every line said at each of ``moments``, by default each month's start, from what had arrived by then.
+
+    A version that was current from one time to another appears at the moments in between, so each
+    version is read once however many moments there are, and only rows of the result are made.
+    Deliveries after the last moment are not read.
+    """
+    moments = sorted(set(month_starts() if moments is None else moments))
+    deliveries = tables.read_table(spark, tables_dir, tables.LINE_DELIVERIES)
+    literals = F.array(*[F.lit(m.isoformat(" ")).cast("timestamp_ntz") for m in moments]).cast("array<timestamp_ntz>")
+    seen = deliveries.where(F.col("arrived_at") <= literals[len(moments) - 1]) if moments else deliveries.where(F.lit(False))
+    versions = with_periods(first_deliveries(seen, ["line", "owner_id", "written_at"])).where("current_from IS NOT NULL")
+    shown = F.filter(literals, lambda m: (m >= F.col("current_from")) & (F.col("current_to").isNull() | (m < F.col("current_to"))))
+    return versions.select(F.explode(shown).alias("as_of"), *VERSION_KEY, "line", "owner_id", "written_at", "arrived_at")
+
+
+def redelivery_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of line numbers to request again: never arrived, or lost their text in the highest revision.
+
+    Lines that need nothing part the runs.  Every other line, and the next good one, belongs to the
+    last good line before it; the good lines are looked up in blocks, so no task sorts a whole notebook.
+    """
+    deliveries = tables.read_table(spark, tables_dir, tables.LINE_DELIVERIES).where("line_no >= 1")
+    text = F.struct("revision", F.col("line").isNotNull().alias("good"))
+    lines = deliveries.groupBy("book_id", "line_no").agg(F.max(text).alias("_text"))
+    good = F.when(F.col("_text.good"), F.col("line_no"))
+    lines = prior_max_blocked(lines.select("book_id", "line_no", good.alias("_good")), ["book_id"], "line_no", "_good", "_good_before")
+    runs = lines.groupBy("book_id", F.coalesce("_good_before", F.lit(0)).alias("_good_before")).agg(
+        F.coalesce(F.max("_good") - 1, F.max("line_no")).alias("last_line"), F.count_if(F.col("_good").isNull()).alias("n_lost")
+    )
+    first = (F.col("_good_before") + 1).cast("int")
+    length = F.col("last_line") - F.col("_good_before")
+    return runs.where(length > 0).select(
+        "book_id", first.alias("first_line"), "last_line", (length - F.col("n_lost")).cast("bigint").alias("n_never_arrived"), "n_lost"
     )
 
 
@@ -85,14 +125,7 @@ class LineHistory:
         held = read_folder(self.spark, self.folder)
         if held is None:
             return None
-        versions = first_deliveries(held.select(*DELIVERY_COLUMNS).distinct(), ["line", "owner_id", "written_at"])
-        higher = Window.partitionBy("book_id", "line_no").orderBy("revision").rowsBetween(1, Window.unboundedFollowing)
-        replaced = versions.withColumn("_to", F.min("arrived_at").over(higher))
-        current = F.col("_to").isNull() | (F.col("_to") > F.col("arrived_at"))
-        return replaced.select(
-            *VERSION_KEY, "line", "owner_id", "written_at", "arrived_at", "n_deliveries",
-            F.when(current, F.col("arrived_at")).alias("current_from"), F.when(current, F.col("_to")).alias("current_to"),
-        )
+        return with_periods(first_deliveries(held.select(*DELIVERY_COLUMNS).distinct(), ["line", "owner_id", "written_at"]))
 
 
 # Reference SQL: the first delivery of each version.
@@ -119,3 +152,23 @@ SELECT book_id, line_no, revision, line, owner_id, written_at, arrived_at, n_del
        CASE WHEN replaced IS NULL OR replaced > arrived_at THEN arrived_at END AS current_from,
        CASE WHEN replaced > arrived_at THEN replaced END AS current_to
 FROM v"""
+
+
+# Reference SQL: for each month's start, the highest revision of each line that had arrived.
+STATE_AS_OF_SQL = f"""
+WITH m AS (SELECT unnest(generate_series(TIMESTAMP '2025-02-01', TIMESTAMP '2026-09-01', INTERVAL 1 MONTH)) AS as_of)
+SELECT as_of, book_id, line_no, revision, line, owner_id, written_at, arrived_at
+FROM m JOIN ({FIRST_DELIVERIES_SQL}) ON arrived_at <= as_of
+QUALIFY row_number() OVER (PARTITION BY as_of, book_id, line_no ORDER BY revision DESC) = 1"""
+
+# Reference SQL: every line number of a notebook, and the runs of those without text.
+REDELIVERY_REQUESTS_SQL = """
+WITH h AS (SELECT book_id, line_no, bool_and(line IS NULL) AS lost
+           FROM (SELECT *, max(revision) OVER (PARTITION BY book_id, line_no) AS top FROM line_deliveries WHERE line_no >= 1)
+           WHERE revision = top GROUP BY ALL),
+a AS (SELECT book_id, unnest(generate_series(1, max(line_no))) AS line_no FROM h GROUP BY book_id),
+n AS (SELECT book_id, line_no, lost, line_no - row_number() OVER (PARTITION BY book_id ORDER BY line_no) AS run
+      FROM a LEFT JOIN h USING (book_id, line_no) WHERE coalesce(lost, true))
+SELECT book_id, CAST(min(line_no) AS INTEGER) AS first_line, CAST(max(line_no) AS INTEGER) AS last_line,
+       count(*) - count(lost) AS n_never_arrived, count(lost) AS n_lost
+FROM n GROUP BY book_id, run"""

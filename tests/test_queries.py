@@ -9,7 +9,7 @@ from ordinotes.functions.numerals import lenient_ordinal
 from ordinotes.operators.audit import AUDIT_COLUMNS
 from ordinotes.operators.entries import parse_entries
 
-from ordinotes.plans import deliveries, feed, loads, notebooks
+from ordinotes.plans import deliveries, feed, habits, loads, notebooks
 from ordinotes.plans import vault as vault_jobs
 from ordinotes.sinks.files import export_files
 from ordinotes.sources import tables
@@ -40,6 +40,12 @@ JOBS = {
     "unparsed": (feed.unparsed_lines, feed.UNPARSED_LINES_SQL),
     "first_three": (feed.first_three_times, feed.FIRST_THREE_TIMES_SQL),
     "delivery_delays": (deliveries.delivery_delays, deliveries.DELIVERY_DELAYS_SQL),
+    "state_as_of": (deliveries.notebook_state_as_of, deliveries.STATE_AS_OF_SQL),
+    "redelivery_requests": (deliveries.redelivery_requests, deliveries.REDELIVERY_REQUESTS_SQL),
+    "entry_subtotals": (habits.entry_subtotals, habits.ENTRY_SUBTOTALS_SQL),
+    "time_to_next_entry": (habits.time_to_next_entry, habits.TIME_TO_NEXT_ENTRY_SQL),
+    "owner_retention": (habits.owner_retention, habits.OWNER_RETENTION_SQL),
+    "writing_together": (habits.owners_writing_together, habits.OWNERS_WRITING_TOGETHER_SQL),
     "notebook_lines": (notebooks.notebook_lines, notebooks.EXPLODE_LINES_SQL),
     "document_lines": (notebooks.document_lines, notebooks.DOCUMENT_LINES_SQL),
     "notebook_entries": (notebooks.notebook_entries, notebooks.NOTEBOOK_ENTRIES_SQL),
