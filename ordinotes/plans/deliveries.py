@@ -13,11 +13,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordinotes.operators.timeline import exact_quantiles, prior_max_blocked
-from ordinotes.plans.loads import BATCH, read_folder
+from ordinotes.plans.loads import BUCKET, line_bucket, read_folder, touched_buckets
 from ordinotes.sources import tables
 
 VERSION_KEY = ["book_id", "line_no", "revision"]
-DELIVERY_COLUMNS = ["delivery_id", *VERSION_KEY, "line", "owner_id", "written_at", "arrived_at"]
+HISTORY_SCHEMA = (
+    "book_id bigint, line_no int, revision int, "
+    "first struct<arrived_at: timestamp_ntz, delivery_id: bigint, line: string, owner_id: bigint, written_at: timestamp_ntz>, "
+    "deliveries array<bigint>, current_from timestamp_ntz, current_to timestamp_ntz"
+)
 
 
 def first_deliveries(deliveries: DataFrame, columns: list[str]) -> DataFrame:
@@ -102,19 +106,47 @@ def redelivery_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 class LineHistory:
-    """Every version of every line, with the time in which it was current.
+    """Every version of every line, with the time in which it was current, kept in a stored table.
 
-    Each batch of deliveries is written to ``<folder>/batch=<id>``, which costs no more than
-    the batch.  Reading leaves out deliveries that several batches hold, so neither the
-    order or split of batches nor loading one again changes the history.
+    The table is dealt into buckets of neighbouring lines.  A merge reads the buckets that its batch
+    touches, merges the batch into them and writes them anew to ``<folder>/history/load=<n>``.  The load counts
+    once ``<folder>/loads/load=<n>`` lists its buckets; one that stopped before is written over.  Readers take
+    each bucket from the last load that has it.  Versions remember their deliveries, so neither the order
+    or split of batches nor loading one again changes the history.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
 
-    def merge(self, deliveries: DataFrame, batch_id: int) -> None:
-        deliveries.select(*DELIVERY_COLUMNS).write.mode("overwrite").parquet(f"{self.folder}/{BATCH}={batch_id}")
+    def _buckets(self) -> dict[int, int]:
+        """The last load of each bucket."""
+        loads = read_folder(self.spark, f"{self.folder}/loads")
+        return {} if loads is None else dict(loads.groupBy(BUCKET).agg(F.max("load")).collect())
+
+    def _read(self, buckets: dict[int, int]) -> DataFrame | None:
+        paths = [f"{self.folder}/history/load={load}/{BUCKET}={bucket}" for bucket, load in buckets.items()]
+        return self.spark.read.schema(HISTORY_SCHEMA).parquet(*paths) if paths else None
+
+    def merge(self, deliveries: DataFrame) -> None:
+        """Merge a batch of deliveries into the history."""
+        first = F.min(F.struct("arrived_at", "delivery_id", "line", "owner_id", "written_at")).alias("first")
+        fresh = deliveries.groupBy(*VERSION_KEY).agg(first, F.collect_set("delivery_id").alias("deliveries"))
+        loads = self._buckets()
+        touched = touched_buckets(deliveries.select(line_bucket().alias(BUCKET)))
+        if not touched:
+            return
+        held = self._read({bucket: loads[bucket] for bucket in touched if bucket in loads})
+        if held is not None:
+            both = fresh.union(held.select(*VERSION_KEY, "first", "deliveries"))
+            all_of_them = F.array_distinct(F.flatten(F.collect_list("deliveries"))).alias("deliveries")
+            fresh = both.groupBy(*VERSION_KEY).agg(F.min("first").alias("first"), all_of_them)
+        merged = with_periods(fresh.withColumn("arrived_at", F.col("first.arrived_at"))).drop("arrived_at")
+        number = max(loads.values(), default=0) + 1
+        rows = merged.withColumn(BUCKET, line_bucket()).repartition(BUCKET)
+        rows.write.mode("overwrite").partitionBy(BUCKET).parquet(f"{self.folder}/history/load={number}")
+        listed = self.spark.createDataFrame([(bucket,) for bucket in touched], f"{BUCKET} int").coalesce(1)
+        listed.write.mode("overwrite").parquet(f"{self.folder}/loads/load={number}")
 
     def versions(self) -> DataFrame | None:
         """One row per version; None before the first batch.
@@ -122,10 +154,13 @@ class LineHistory:
         A version is current from its arrival until a higher revision arrives.  One that arrives
         after, or together with, a higher revision never was: both times are NULL.
         """
-        held = read_folder(self.spark, self.folder)
+        held = self._read(self._buckets())
         if held is None:
             return None
-        return with_periods(first_deliveries(held.select(*DELIVERY_COLUMNS).distinct(), ["line", "owner_id", "written_at"]))
+        return held.select(
+            *VERSION_KEY, "first.line", "first.owner_id", "first.written_at", "first.arrived_at",
+            F.size("deliveries").cast("bigint").alias("n_deliveries"), "current_from", "current_to",
+        )
 
 
 # Reference SQL: the first delivery of each version.

@@ -8,7 +8,7 @@ or stored as a table.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordinotes.functions.labels import sql_entry_columns
@@ -42,33 +42,51 @@ def audit_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 def profile_files(files: DataFrame) -> DataFrame:
     """Per file: byte-order mark, line endings, lone CR, final terminator, line count,
-    whether ``length`` is right, and emptiness."""
+    whether ``length`` is right, and emptiness.
+
+    All of it is read off the bytes, so files that are not UTF-8 have a profile too.
+    """
     content = F.col("content")
-    text = F.decode(content, "UTF-8")
+    # One character per byte, whatever the encoding.
+    text = F.decode(content, "ISO-8859-1")
     size = F.octet_length(content)
+    has_bom = F.startswith(content, F.lit(UTF8_BOM))
     return files.select(
         "path",
-        F.startswith(content, F.lit(UTF8_BOM)).alias("has_bom"),
+        has_bom.alias("has_bom"),
         line_endings(text).alias("line_endings"),
         text.rlike("\r(?!\n)").alias("lone_cr"),
         F.endswith(content, F.lit(b"\n")).alias("ends_with_terminator"),
-        line_count(strip_bom(text)).cast("int").alias("n_lines"),
+        F.when(has_bom & (size == len(UTF8_BOM)), 0).otherwise(line_count(text)).cast("int").alias("n_lines"),
         (F.col("length") == size).alias("length_ok"),
         (size == 0).alias("is_empty"),
     )
 
 
+def _is_utf8(content: Column) -> Column:
+    return F.is_valid_utf8(content.cast("string"))
+
+
+def undecodable_files(files: DataFrame) -> DataFrame:
+    """The files that are not UTF-8, which normalisation sets aside."""
+    return files.where(~_is_utf8(F.col("content")))
+
+
 def normalized_content(files: DataFrame) -> DataFrame:
     """Each file in clean form: UTF-8 without BOM, CRLF turned into LF, ending in
-    one LF unless empty.  Returns ``path, length, content``."""
-    text = F.regexp_replace(strip_bom(F.decode(F.col("content"), "UTF-8")), "\r\n", "\n")
+    one LF unless empty.  Returns ``path, length, content``.
+
+    Files that are not UTF-8 are left out; ``undecodable_files`` gives them.
+    """
+    text = F.regexp_replace(strip_bom(F.col("content").cast("string")), "\r\n", "\n")
     clean = F.when((F.length(text) == 0) | F.endswith(text, F.lit("\n")), text).otherwise(F.concat(text, F.lit("\n")))
     body = F.encode(clean, "UTF-8")
-    return files.select("path", F.octet_length(body).cast("bigint").alias("length"), body.alias("content"))
+    readable = files.where(_is_utf8(F.col("content")))
+    return readable.select("path", F.octet_length(body).cast("bigint").alias("length"), body.alias("content"))
 
 
 def normalize_files(files: DataFrame, out_folder: str) -> DataFrame:
-    """Write every file in clean form below ``out_folder`` under its path and
+    """Write every UTF-8 file in clean form below ``out_folder`` under its path and
     return the ``path, length, content`` written.
 
     The return value is recomputed from ``files`` rather than read back.

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ordinotes.functions.labels import canonical_label
 from ordinotes.operators import audit as A
 from ordinotes.operators.entries import parse_entries
-from ordinotes.plans import feed, loads
+from ordinotes.plans import feed, loads, vault
 from ordinotes.plans.vault import IncrementalLoader
 from ordinotes.sinks.files import export_files
 from ordinotes.sources import tables
@@ -99,6 +99,22 @@ def test_files_of_any_name_emptied_and_not_utf8(spark, scratch_dir):
     assert _rows(loader.current().where("line = 'x'"), ["path"]) == [(".c.txt",), ("_b.txt",), ("_old/d.txt",), ("e=1/f.txt",)]
 
 
+def test_profile_and_normalisation_survive_files_that_are_not_utf8(spark, scratch_dir):
+    # Made up: GBK text with CRLF, as an old editor may have saved it, and a file with a mark only.
+    contents = {"gbk.txt": "第一次 a\r\n第二次".encode("gbk"), "mark.txt": b"\xef\xbb\xbf", "good.txt": b"\xef\xbb\xbfa\r\nb\r"}
+    rows = [(path, None, len(c), bytearray(c)) for path, c in contents.items()]
+    files = spark.createDataFrame(rows, "path string, modification_time timestamp_ntz, length bigint, content binary")
+    profile = {r.path: tuple(r)[1:] for r in vault.profile_files(files).collect()}
+    assert profile == {
+        "gbk.txt": (False, "crlf", False, False, 2, True, False),
+        "mark.txt": (True, "none", False, False, 0, True, False),
+        "good.txt": (True, "crlf", True, False, 2, True, False),
+    }
+    written = {r.path: bytes(r.content) for r in vault.normalize_files(files, f"{scratch_dir}/clean").collect()}
+    assert written == {"mark.txt": b"", "good.txt": b"a\nb\r\n"}
+    assert [r.path for r in vault.undecodable_files(files).collect()] == ["gbk.txt"]
+
+
 def test_changed_file_is_loaded_again_across_a_clock_change(spark, scratch_dir):
     folder = f"{scratch_dir}/vault"
     before = spark.conf.get("spark.sql.session.timeZone")

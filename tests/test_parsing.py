@@ -90,7 +90,12 @@ LENIENT = [
     ("　第五次 a", 5),
     ("第二天 去爬山", None),
     ("第三方 库", None),
-    ("第一万次 a", None),
+    ("第一万次 a", 10_000),
+    ("第十二万零五百次 a", 120_500),
+    ("第壹萬次", 10_000),
+    ("第万次 a", None),
+    ("第1234567890次 a", 1_234_567_890),
+    ("第99999999999次 a", None),
     ("第3.5次 a", None),
     ("第三", 3),
     ("hello", None),

@@ -84,12 +84,25 @@ def test_line_history_whatever_the_batches(spark, small_dir, odd_dir, scratch_di
     assert history.versions() is None
     part = F.pmod(F.hash("delivery_id"), F.lit(3))
     # The last batch repeats deliveries of the others.
-    for number, batch in enumerate([rows.where(part == 2), rows.where(part == 0), rows.where(part != 0)]):
-        history.merge(batch, number)
-    history.merge(rows.where(part == 0), 1)
+    for batch in [rows.where(part == 2), rows.where(part == 0), rows.where(part != 0), rows.where(part == 0), rows.limit(0)]:
+        history.merge(batch)
     assert_same(history.versions(), d, deliveries.LINE_HISTORY_SQL)
 
 
+def test_merges_read_and_write_touched_buckets_only(spark, small_dir, scratch_dir):
+    rows = tables.read_table(spark, small_dir, tables.LINE_DELIVERIES)
+    history = deliveries.LineHistory(spark, f"{scratch_dir}/history")
+    history.merge(rows)
+    before = history._buckets()
+    one = rows.limit(1).cache()
+    # A load that stopped before it was listed does not count, and is written over.
+    rows.limit(5).write.parquet(f"{scratch_dir}/history/history/load=2")
+    history.merge(one)
+    after = history._buckets()
+    assert len(before) > 10 and [b for b in after if after[b] != before[b]] == loads.touched_buckets(one.select(loads.line_bucket().alias("bucket")))
+    assert_same(history.versions(), small_dir, deliveries.LINE_HISTORY_SQL)
+
+
 @pytest.mark.parametrize("which", ["small", "odd"])
 def test_vault_folder(spark, small_dir, odd_dir, scratch_dir, which):
     d = small_dir if which == "small" else odd_dir
