@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordinotes.operators.timeline import exact_quantiles, prior_max_blocked
-from ordinotes.plans.loads import BUCKET, line_bucket, read_folder, touched_buckets
+from ordinotes.plans.loads import BUCKET, BUCKETS, line_bucket, read_folder, touched_buckets
 from ordinotes.sources import tables
 
 VERSION_KEY = ["book_id", "line_no", "revision"]
@@ -112,12 +112,14 @@ class LineHistory:
     touches, merges the batch into them and writes them anew to ``<folder>/history/load=<n>``.  The load counts
     once ``<folder>/loads/load=<n>`` lists its buckets; one that stopped before is written over.  Readers take
     each bucket from the last load that has it.  Versions remember their deliveries, so neither the order
-    or split of batches nor loading one again changes the history.
+    or split of batches nor loading one again changes the history.  The number of ``buckets`` stays as it was
+    when the table was first written.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = BUCKETS):
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self.bucket = line_bucket(buckets).alias(BUCKET)
 
     def _buckets(self) -> dict[int, int]:
         """The last load of each bucket."""
@@ -133,7 +135,7 @@ class LineHistory:
         first = F.min(F.struct("arrived_at", "delivery_id", "line", "owner_id", "written_at")).alias("first")
         fresh = deliveries.groupBy(*VERSION_KEY).agg(first, F.collect_set("delivery_id").alias("deliveries"))
         loads = self._buckets()
-        touched = touched_buckets(deliveries.select(line_bucket().alias(BUCKET)))
+        touched = touched_buckets(deliveries.select(self.bucket))
         if not touched:
             return
         held = self._read({bucket: loads[bucket] for bucket in touched if bucket in loads})
@@ -143,7 +145,7 @@ class LineHistory:
             fresh = both.groupBy(*VERSION_KEY).agg(F.min("first").alias("first"), all_of_them)
         merged = with_periods(fresh.withColumn("arrived_at", F.col("first.arrived_at"))).drop("arrived_at")
         number = max(loads.values(), default=0) + 1
-        rows = merged.withColumn(BUCKET, line_bucket()).repartition(BUCKET)
+        rows = merged.withColumn(BUCKET, self.bucket).repartition(BUCKET)
         rows.write.mode("overwrite").partitionBy(BUCKET).parquet(f"{self.folder}/history/load={number}")
         listed = self.spark.createDataFrame([(bucket,) for bucket in touched], f"{BUCKET} int").coalesce(1)
         listed.write.mode("overwrite").parquet(f"{self.folder}/loads/load={number}")
