@@ -12,21 +12,24 @@ of a bounded sample of documents per language.
 from __future__ import annotations
 
 import os
-import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordinotes.llm.store import stage
+from ordinotes.llm.store import free_name, stage
 
-LETTERS = re.compile(r"[^\W\d_]+")
-#: Longest piece used, and the part of a longer word that is scored at once.
-PIECE, SPAN = 8, 20
+#: A letter, then letters and the marks that combine with them, such as vowel signs.
+LETTERS = regex.compile(r"\p{L}[\p{L}\p{M}]*+")
+#: Characters of the parts in which words are learned from, and after which a running sum is rescaled.
+SPAN = 20
+#: Characters of the words that are scored at once, each counted as long as the longest.
+TOGETHER = 40_000
 #: Probability of a character that no piece covers.
 UNKNOWN = 1e-7
 #: Odd multipliers of the pieces' polynomial hash.
@@ -45,11 +48,11 @@ def vocabulary(path: str | None = None) -> list[str]:
     model = sentencepiece.SentencePieceProcessor()
     model.Load(path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     pieces = {model.IdToPiece(i).lower() for i in range(model.GetPieceSize())}
-    return sorted(p for p in pieces if 0 < len(p) <= PIECE and LETTERS.fullmatch(p.lstrip("▁") or "x"))
+    return sorted(p for p in pieces if p and regex.fullmatch(r"▁?[\p{L}\p{M}]*", p))
 
 
 def words(text: str | None) -> list[str]:
-    """Runs of letters in lower case, each with the mark of a word's start."""
+    """Runs of letters and their combining marks in lower case, each with the mark of a word's start."""
     return ["▁" + w for w in LETTERS.findall((text or "").lower())]
 
 
@@ -82,6 +85,7 @@ class PieceModel:
         self.hashes = hashes[self.order]
         self.present = np.zeros(1 << 20, dtype=bool)
         self.present[hashes >> np.uint64(44)] = True
+        self.longest = max(map(len, self.pieces), default=1)
 
     def __getstate__(self) -> dict:
         return self.__dict__ | {"kept": {}}
@@ -92,11 +96,11 @@ class PieceModel:
         longest = int(ends.max())
         chars = np.zeros((len(parts), longest), dtype=np.uint64)
         chars[np.arange(longest) < ends[:, None]] = _codes("".join(parts))
-        ids = np.full((len(parts), longest, PIECE), -1, dtype=np.int32)
+        ids = np.full((len(parts), longest, self.longest), -1, dtype=np.int32)
         if not len(self.hashes):
             return ids
         hashed = np.zeros_like(chars)
-        for length in range(min(PIECE, longest)):
+        for length in range(min(self.longest, longest)):
             hashed = chars[:, length:] + (hashed[:, :-1] if length else hashed) * BASE
             # Most parts of a word are no piece, which a small table tells before the search.
             row, start = np.nonzero(self.present[hashed >> np.uint64(44)])
@@ -111,7 +115,7 @@ class PieceModel:
         sums = np.zeros((ids.shape[1] + 1, ids.shape[0], len(self.languages)))
         sums[0] = 1
         for end in range(ids.shape[1]):
-            for length in range(min(PIECE, end + 1)):
+            for length in range(min(self.longest, end + 1)):
                 piece = ids[:, end, length]
                 if length == 0:
                     sums[end + 1] += sums[end] * np.where(piece[:, None] >= 0, self.probabilities[piece], UNKNOWN)
@@ -119,23 +123,43 @@ class PieceModel:
                     sums[end + 1, some] += sums[end - length, some] * self.probabilities[piece[some]]
         return sums
 
+    def log_sums(self, found: list[str]) -> np.ndarray:
+        """Log probability of each word in each language, summed over its segmentations.
+
+        Only the sums that a piece can still reach back to are kept.  They are rescaled
+        on the way, so a word of any length neither vanishes nor needs to be cut.
+        """
+        ids, ends = self.lattice(found), np.array([len(w) for w in found])
+        scale, out = np.zeros((2, len(found), len(self.languages)))
+        back = [np.ones_like(scale)]
+        for end in range(ids.shape[1]):
+            piece = ids[:, end, 0]
+            now = back[0] * np.where(piece[:, None] >= 0, self.probabilities[piece], UNKNOWN)
+            for length in range(1, len(back)):
+                piece = ids[:, end, length]
+                if (some := np.flatnonzero(piece >= 0)).size:
+                    now[some] += back[length][some] * self.probabilities[piece[some]]
+            back = [now, *back[:self.longest - 1]]
+            if (end + 1) % SPAN == 0:
+                scale += np.log(now)
+                back = [b / now for b in back]
+            if (done := np.flatnonzero(ends == end + 1)).size:
+                out[done] = np.log(back[0][done]) + scale[done]
+        return out
+
     def word_scores(self, found: list[str]) -> np.ndarray:
-        """Log probability of each word in each language."""
+        """``log_sums`` of words of any lengths, remembering those seen before."""
         new = [w for w in found if w not in self.kept]
         if len(self.kept) + len(new) > KEPT:
             self.kept.clear()
             new = found
-        for start in range(0, len(new), 20_000):
-            batch = sorted(new[start:start + 20_000], key=len)
-            cut = [(i, p) for i, w in enumerate(batch) for p in parts(w)]
-            total = np.zeros((len(batch), len(self.languages)))
-            cut.sort(key=lambda p: len(p[1]))
-            for a in range(0, len(cut), 2_000):
-                some = cut[a:a + 2_000]
-                ends = np.array([len(p) for _, p in some])
-                sums = self.forward(self.lattice([p for _, p in some]))[ends, np.arange(len(some))]
-                np.add.at(total, [i for i, _ in some], np.log(sums))
-            self.kept.update(zip(batch, total))
+        new = sorted(new, key=len)
+        start = 0
+        while start < len(new):
+            some = new[start:start + 2_000]
+            some = some[:max(1, TOGETHER // len(some[-1]))]
+            self.kept.update(zip(some, self.log_sums(some)))
+            start += len(some)
         return np.array([self.kept[w] for w in found]).reshape(len(found), len(self.languages))
 
     def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
@@ -176,7 +200,7 @@ def train(counts: dict[tuple[str, str], int], pieces: list[str], rounds: int = 4
             behind = np.zeros_like(ahead)
             behind[ends, np.arange(len(ends))] = w / total
             for end in range(ids.shape[1] - 1, -1, -1):
-                for length in range(min(PIECE, end + 1)):
+                for length in range(min(model.longest, end + 1)):
                     some = np.flatnonzero(ids[:, end, length] >= 0)
                     piece = ids[some, end, length]
                     flow = behind[end + 1, some] * model.probabilities[piece]
@@ -193,7 +217,7 @@ def fit(docs: DataFrame, language: Column | str = "lang", pieces: list[str] | No
     """Learn from about ``sample`` different texts of each language, chosen by their hash.
 
     Copies of a text count once, so they neither crowd out a language's other texts nor add to the sample.
-    Words are counted in parts of ``SPAN`` characters, as they are scored.  Of each language the
+    Words are counted in parts of ``SPAN`` characters; when scored, they are whole.  Of each language the
     ``200 * sample`` most frequent parts are used, so what reaches the driver grows with the languages only.
     Rows with a null language are left out.  Without any, the model has no language and
     predicts ``und``.
@@ -233,4 +257,5 @@ def identify(docs: DataFrame, model: PieceModel) -> DataFrame:
         out = [p for a in range(0, len(text), 500) for p in model.predict(text.iloc[a:a + 500].tolist())]
         return pd.DataFrame(out, columns=["lang_pred", "lang_score"])
 
-    return docs.withColumn("predicted", predict("text")).select(*[docs[c] for c in docs.columns], "predicted.*")
+    result = free_name(docs, "predicted")
+    return docs.withColumn(result, predict("text")).select(*docs.columns, f"{result}.*")

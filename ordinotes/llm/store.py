@@ -64,3 +64,11 @@ def word_count(text: Column) -> Column:
 def text_key(text: Column) -> Column:
     """Key that equal texts share, null apart from the empty text."""
     return F.coalesce(F.md5(text), F.lit("-"))
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until ``df`` has no column of that name in any case."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
