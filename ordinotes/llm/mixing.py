@@ -5,8 +5,8 @@ a source its target, the one closest in entropy to taking every document once
 tilts exponentially with the document's size: ``rate = exp(tilt * size)``, up
 to a cap.  The tilt is the solution of a convex dual problem with one variable
 per source, found by Newton steps, each of them a distributed aggregation.
-Rates are then rounded into whole copies so that a source's words stay within
-about half of its smallest document of the target.
+Rates are then rounded into whole copies of each size by running sums, and a few
+sizes of each source take up the words still missing or in excess.
 
 A document's rate depends on its source and size only, so after one pass over
 the texts all work is on counts per source and size.
@@ -18,12 +18,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ordinotes.llm.store import stage, word_count
+from ordinotes.llm.store import free_name, stage, word_count
 
 #: Weights of the sources in code point order, repeating.
 WEIGHTS = (5, 2, 1)
-#: Documents of one source and size that are ranked together.
-SLICE_ROWS = 20_000
+#: Leading bits of a document's draw that are counted before documents are ranked.
+DRAW_BITS = 12
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, cap: int = 3) -> DataFrame:
@@ -86,28 +86,61 @@ def solve_tilts(counts: DataFrame, targets: DataFrame, cap: int, tolerance: floa
     return state.select("source", "source_size", "target", "unit", "tilt")
 
 
-def _copies(counts: DataFrame, tilts: DataFrame, cap: int) -> DataFrame:
-    """Copies that each ``source, size, slice`` gets in all: ``copies`` over its ``n_docs``.
+def _rounded(counts: DataFrame, tilts: DataFrame, cap: int) -> DataFrame:
+    """Whole copies of each ``source, size``: ``source, source_size, target, size, n_docs, copies``.
 
-    Sizes are visited from the largest down.  Each takes its rounded share and
-    whole copies for the words still missing or in excess, so smaller documents
-    settle what larger ones could not.  The visited array has an entry per
-    distinct size (and per ``SLICE_ROWS`` documents of it), not per document.
+    Copies follow the rounded running sum of what is wanted, from the largest size
+    down, so every size is within one copy of its share.  Documents without words are taken once.
     """
-    units = counts.join(tilts, counts["source"].eqNullSafe(tilts["source"])).select(
-        tilts["source"], "source_size", "target", counts["size"], "slice", "n_docs", (F.col("n_docs") * _rate(cap)).alias("wanted"),
-    )
-    visited = F.sort_array(F.collect_list(F.struct("size", "slice", "n_docs", "wanted")), asc=False)
-    start = F.struct(F.lit(0.0).alias("owed"), F.array().cast("array<struct<size:bigint,slice:bigint,copies:bigint>>").alias("out"))
+    wanted = F.col("n_docs") * _rate(cap)
+    units = counts.join(tilts, "source").select("source", "source_size", "target", "size", "n_docs", wanted.alias("wanted"))
+    upto = F.round(F.sum("wanted").over(Window.partitionBy("source").orderBy(F.desc("size")))).cast("long")
+    units = units.withColumn("upto", upto)
+    before = F.coalesce(F.lag("upto").over(Window.partitionBy("source").orderBy(F.desc("size"))), F.lit(0))
+    copies = F.when(F.col("size") == 0, F.col("n_docs")).otherwise(F.least(F.col("upto") - before, F.col("n_docs") * cap))
+    return units.select("source", "source_size", "target", "size", "n_docs", copies.alias("copies"))
+
 
-    def visit(acc: Column, x: Column) -> Column:
-        owed = acc["owed"] + x["wanted"] * x["size"]
-        copies = F.when(x["size"] == 0, x["n_docs"]).otherwise(F.greatest(F.lit(0), F.least(x["n_docs"] * cap, F.round(owed / F.greatest(F.lit(1), x["size"])).cast("long"))))
-        return F.struct((owed - copies * x["size"]).alias("owed"), F.concat(acc["out"], F.array(F.struct(x["size"].alias("size"), x["slice"].alias("slice"), copies.alias("copies")))).alias("out"))
+def _settled(rounded: DataFrame, cap: int) -> DataFrame:
+    """``rounded`` with copies added or taken so that each source meets its target.
+
+    Of every doubling of the size, up to four sizes with many documents take part.  From the
+    largest down, each takes up as many of the words still owed as whole copies can.
+    """
+    band = F.struct(F.floor(F.log2("size")).alias("doubling"), (F.col("size") % 4).alias("part"))
+    owed = rounded.groupBy("source").agg((F.max("target") - F.sum(F.col("copies") * F.col("size"))).alias("owed"))
+    few = rounded.where("size > 0").groupBy("source", band.alias("band")).agg(F.max_by(F.struct("size", "n_docs", "copies"), F.struct("n_docs", "size")).alias("unit"))
+    few = few.groupBy("source").agg(F.sort_array(F.collect_list("unit"), asc=False).alias("units"))
+    start = F.struct(F.col("owed"), F.array().cast("array<struct<size:bigint,more:bigint>>").alias("changes"))
 
-    folded = units.groupBy("source", "source_size", "target").agg(visited.alias("visited"))
-    out = folded.select("source", "source_size", "target", F.explode(F.aggregate("visited", start, visit)["out"]).alias("u"))
-    return out.select("source", "source_size", "target", "u.size", "u.slice", "u.copies")
+    def settle(state: Column, unit: Column) -> Column:
+        room = unit["n_docs"] * cap - unit["copies"]
+        more = F.greatest(-unit["copies"], F.least(room, F.round(state["owed"] / unit["size"]).cast("long")))
+        change = F.struct(unit["size"].alias("size"), more.alias("more"))
+        return F.struct((state["owed"] - more * unit["size"]).alias("owed"), F.concat(state["changes"], F.array(change)).alias("changes"))
+
+    changes = owed.join(few, "source").select("source", F.explode(F.aggregate("units", start, settle)["changes"]).alias("change"))
+    copies = F.col("copies") + F.coalesce("more", F.lit(0))
+    return rounded.join(changes.select("source", "change.*"), ["source", "size"], "left").withColumn("copies", copies).drop("more")
+
+
+def _cuts(rows: DataFrame, shares: DataFrame) -> DataFrame:
+    """Add to ``shares`` the copies ``each`` document gets and the draw up to which one more is due, ``cut``.
+
+    ``rows`` has the ``source, size, draw`` of every document.  Counts by the draws' leading bits
+    tell where the last document with one more copy lies, so only its neighbours are ranked.
+    """
+    shares = shares.withColumns({"each": F.floor(F.col("copies") / F.col("n_docs")), "extra": F.col("copies") % F.col("n_docs")})
+    lead = F.shiftright("draw", 64 - DRAW_BITS)
+    due = shares.where("extra > 0").select("source", "size", "extra")
+    counted = rows.groupBy("source", "size", lead.alias("lead")).agg(F.count("*").alias("n"))
+    upto = F.sum("n").over(Window.partitionBy("source", "size").orderBy("lead"))
+    at = counted.withColumn("before", upto - F.col("n")).join(due, ["source", "size"]).where("before < extra and extra <= before + n")
+    at = stage(at.select("source", "size", "lead", (F.col("extra") - F.col("before")).alias("place")), "mix-places")
+    near = rows.withColumn("lead", lead).join(at, ["source", "size", "lead"])
+    rank = F.row_number().over(Window.partitionBy("source", "size").orderBy("draw"))
+    cut = near.withColumn("rank", rank).where("rank = place").select("source", "size", F.col("draw").alias("cut"))
+    return shares.join(cut, ["source", "size"], "left").select("source", "size", "source_size", "target", "each", "cut")
 
 
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, cap: int = 3) -> DataFrame:
@@ -115,45 +148,25 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, cap: int =
 
     Takes ``doc_id, text, source``; other columns stay, but for those four, which
     are replaced.  ``copies`` (0 to ``cap``) is how often the mix takes the document; a
-    document without words is taken once.  A null source is a source of its own.
+    document without words is taken once.  A null source is a source of its own, and no rows give none.
     Which documents of equal source and size get one copy more follows from a
     hash of id and text, so reruns agree; repeated rows share that hash and are
     treated alike.
     """
-    added = ("size", "source_size", "target", "copies")
-    docs = docs.drop(*added)
-    keyed = docs.withColumns({"size": word_count(F.col("text")), "draw": F.xxhash64("doc_id", "text")})
-    narrow = stage(keyed.select("source", "size", "draw"), "mix-rows")
-    counts = stage(narrow.groupBy("source", "size").agg(F.count("*").alias("n_docs")), "mix-counts")
+    docs = docs.drop("size", "source_size", "target", "copies")
+    draw = free_name(docs, "draw")
+    keyed = docs.withColumns({"size": word_count(F.col("text")), draw: F.xxhash64("doc_id", "text")})
+    # Sources by code point with a name for null, which then joins like any other.
+    name = F.coalesce(F.concat(F.lit("="), keyed["source"]), F.lit("null"))
+    rows = stage(keyed.select(name.alias("source"), "size", F.col(draw).alias("draw")), "mix-rows")
+    counts = stage(rows.groupBy("source", "size").agg(F.count("*").alias("n_docs")), "mix-counts")
     targets = source_targets(counts.groupBy("source").agg(F.sum(F.col("size") * F.col("n_docs")).alias("source_size")), weights, cap)
-    tilts = solve_tilts(counts, targets, cap)
-
-    slices = counts.select("source", "size", F.ceil(F.col("n_docs") / SLICE_ROWS).alias("slices"))
-    same = lambda a, b, *more: [a["source"].eqNullSafe(b["source"]), *[a[c] == b[c] for c in more]]
-    sliced = narrow.join(slices, same(narrow, slices, "size")).select(narrow["*"], F.pmod("draw", F.col("slices")).alias("slice"), "slices")
-    shares = _copies(sliced.groupBy("source", "size", "slice").agg(F.count("*").alias("n_docs")), tilts, cap)
-
-    # The documents with the lowest draws of a slice get the copies left after equal division.
-    ranked = sliced.withColumns({
-        "place": F.row_number().over(Window.partitionBy("source", "size", "slice").orderBy("draw")),
-        "n_docs": F.count("*").over(Window.partitionBy("source", "size", "slice")),
-    })
-    cuts = ranked.join(shares, same(ranked, shares, "size", "slice")).select(ranked["*"], "source_size", "target", "copies")
-    extra = F.col("copies") % F.col("n_docs")
-    sliced_cuts = cuts.groupBy("source", "size", "slices", "source_size", "target", "slice").agg(
-        F.first(F.floor(F.col("copies") / F.col("n_docs"))).alias("each"),
-        F.max(F.when(F.col("place") <= extra, F.col("draw"))).alias("cut"),
-    )
-    by_size = stage(
-        sliced_cuts.groupBy("source", "size", "slices", "source_size", "target").agg(
-            F.map_from_entries(F.collect_list(F.struct("slice", F.struct("each", "cut")))).alias("cuts")
-        ),
-        "mix-cuts",
-    )
-    out = keyed.join(by_size, same(keyed, by_size, "size"))
-    own = F.col("cuts")[F.pmod("draw", F.col("slices"))]
-    copies = (own["each"] + F.coalesce((F.col("draw") <= own["cut"]).cast("int"), F.lit(0))).cast("long")
-    return out.select(*[docs[c] for c in docs.columns], keyed["size"], "source_size", "target", copies.alias("copies"))
+    rounded = stage(_rounded(counts, solve_tilts(counts, targets, cap), cap), "mix-rounded")
+    cuts = stage(_cuts(rows, stage(_settled(rounded, cap), "mix-shares")), "mix-cuts")
+
+    out = keyed.join(cuts, (name == cuts["source"]) & (keyed["size"] == cuts["size"]))
+    copies = (cuts["each"] + F.coalesce((keyed[draw] <= cuts["cut"]).cast("int"), F.lit(0))).cast("long")
+    return out.select(*[keyed[c] for c in docs.columns], keyed["size"], cuts["source_size"], cuts["target"], copies.alias("copies"))
 
 
 def take_copies(mixed: DataFrame, columns: list[str]) -> DataFrame:
