@@ -15,7 +15,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from ordinotes.plans import deliveries, feed, habits, loads, misplaced, notebooks, renumber
+from ordinotes.plans import combined, deliveries, feed, habits, loads, misplaced, notebooks, renumber
 from ordinotes.session import RECOMMENDED_CONF
 
 # Batch jobs that take (spark, tables_dir) and return a DataFrame.
@@ -58,6 +58,8 @@ JOBS = {
     "delivery_delays": deliveries.delivery_delays,
     "notebook_state_as_of": deliveries.notebook_state_as_of,
     "redelivery_requests": deliveries.redelivery_requests,
+    "entries_from_all_sources": combined.entries_from_all_sources,
+    "notebook_mentions": combined.notebook_mentions,
     "entry_subtotals": habits.entry_subtotals,
     "time_to_next_entry": habits.time_to_next_entry,
     "owner_retention": habits.owner_retention,
