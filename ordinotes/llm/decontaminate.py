@@ -20,6 +20,8 @@ from ordinotes.llm.store import stage, text_key
 
 #: Consecutive words that make a contaminated window, and those in a hashed gram.
 WINDOW, GRAM = 13, 5
+#: First words of a window by which it is looked up.
+LEAD = 3
 #: ASCII digits and letters, and everything outside ASCII, make words.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -85,10 +87,16 @@ def contamination(docs: DataFrame, items: DataFrame, share: float = 0.05) -> Dat
     texts = docs.select(text_key(text).alias("text_key"), "text").join(wanted, "text_key", "left_semi")
     texts = texts.groupBy("text_key").agg(F.first("text").alias("text")).select("text_key", words(F.col("text")).alias("words"))
     spans = distinct.select("item_key", F.least(F.size("words"), F.lit(WINDOW)).alias("span"), F.col("words").alias("item_words"))
-    spans = spans.withColumn("windows", _windows("item_words")).select("item_key", "span", "windows")
+    spans = stage(_window_table(spans), "benchmark-windows")
     compared = texts.join(pairs, "text_key").join(spans, "item_key")
     starts = F.when(F.size("words") >= F.col("span"), F.sequence(F.lit(1), F.size("words") - F.col("span") + 1)).otherwise(F.array().cast("array<int>"))
-    found = F.filter(starts, lambda i: F.array_contains(F.col("windows"), F.array_join(F.slice("words", i, F.col("span")), " ")))
+
+    def occurs(i: Column) -> Column:
+        """Whether the item has the window that starts at word ``i``; only few windows are compared in full."""
+        alike = F.get("windows", F.pmod(_lead("words", i), F.size("windows")).cast("int"))
+        return (F.size(alike) > 0) & F.array_contains(alike, F.array_join(F.slice("words", i, F.col("span")), " "))
+
+    found = F.filter(starts, occurs)
     hits = stage(compared.select("text_key", "item_key", "span", found.alias("starts")).where(F.size("starts") > 0), "benchmark-hits")
 
     positions = hits.select("text_key", "span", F.explode("starts").alias("start")).select("text_key", F.explode(F.sequence(F.col("start"), F.col("start") + F.col("span") - 1)).alias("position"))
@@ -110,7 +118,23 @@ def _item_prints(items: DataFrame) -> DataFrame:
     return items.withColumn("prints", F.when(F.size("words") < WINDOW, short).otherwise(_winnowed("grams", WINDOW - GRAM + 1))).drop("grams")
 
 
-def _windows(column: str) -> Column:
-    """All windows of an item as strings; the whole item if it is shorter."""
-    n = F.greatest(F.lit(1), F.size(column) - (WINDOW - 1))
-    return F.transform(F.sequence(F.lit(1), n), lambda i: F.array_join(F.slice(column, i, WINDOW), " "))
+def _lead(items: str, start: Column) -> Column:
+    """Hash of the first words of the window that starts at ``start``."""
+    return F.xxhash64(F.slice(items, start, F.least(F.col("span"), F.lit(LEAD))))
+
+
+def _window_table(items: DataFrame) -> DataFrame:
+    """``item_key, span, windows``: every item's windows as strings, grouped by the hash of their first words.
+
+    ``windows`` has as many groups as the item has starts, so a group holds about one window
+    however long the item is.  An item shorter than a window is one itself.
+    """
+    n = F.size("item_words") - F.col("span") + 1
+    starts = F.sequence(F.lit(1), n)
+    slot = lambda i: F.pmod(_lead("item_words", i), n).cast("int")
+    filled = F.transform(starts, lambda i: F.struct(slot(i).alias("slot"), F.array_join(F.slice("item_words", i, F.col("span")), " ").alias("window")))
+    # A null for every group, which collecting skips, so that groups without a window are there too.
+    every = F.transform(starts, lambda i: F.struct((i - 1).alias("slot"), F.lit(None).cast("string").alias("window")))
+    slots = items.select("item_key", "span", F.explode(F.concat(filled, every)).alias("at")).groupBy("item_key", "span", "at.slot").agg(F.collect_set("at.window").alias("windows"))
+    grouped = slots.groupBy("item_key", "span").agg(F.sort_array(F.collect_list(F.struct("slot", "windows"))).alias("slots"))
+    return grouped.select("item_key", "span", F.col("slots.windows").alias("windows"))
