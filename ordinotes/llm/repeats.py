@@ -7,11 +7,10 @@ a corpus would not fit anywhere, so equal strings are first brought together:
 * Of all ``ANCHOR`` bytes in a row within a string, the stretch with the smallest hash
   is its anchor.  Equal strings have equal anchors at equal places.  Consecutive
   strings with the same anchor form a passage.
-* Passages that meet at one anchor go to one task, which builds a suffix array over them
-  with each anchor written as a single symbol.
-* Passages that are equal throughout need no sorting.  Where very many different
-  ones meet at an anchor, as around a common line, each of their strings goes its own
-  way by its content instead, so no task has to hold them all.
+* Different passages that meet at one anchor are laid out in a row, anchor after anchor, and cut into
+  pieces of bounded size.  A suffix array is built over each piece, with each anchor written as a single symbol.
+* An anchor at either end of a piece may go on in the next.  Its strings, each once for a piece, are
+  matched with those of other pieces by their content.
 
 A first pass with short anchors finds the texts that share anything with another text or
 within themselves.  Of equal texts one takes part for all: every string of them is repeated.
@@ -34,8 +33,6 @@ from ordinotes.llm.suffixes import suffix_array
 LENGTH, ANCHOR, SHORT_ANCHOR = 200, 160, 64
 #: Symbols of a string whose anchor counts as one.
 SYMBOLS = LENGTH - ANCHOR + 1
-#: Different passages at one anchor that are sorted together.
-MEETING = 200
 #: Bytes of a text looked at together, and symbols of one suffix array.
 SEGMENT, SORTED = 1 << 16, 60_000
 #: Rows that a Python worker holds at once.
@@ -147,29 +144,36 @@ def repeated_strings(ahead: list[int], around: list[bytes], anchors: list[int])
 
 
 def _sort_meetings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Repeated strings of passages that arrive ordered by anchor."""
+    """Repeated strings of passages that arrive ordered by anchor, and all strings at the anchors where a piece ends.
 
-    def sort(some: pd.DataFrame) -> pd.DataFrame:
-        found = repeated_strings(some["ahead"].tolist(), some["around"].tolist(), some["anchor"].tolist())
-        rows = []
-        for i in np.flatnonzero((some["n"] == 1).to_numpy() & np.array([f.any() for f in found])):
+    Only the latter have ``content``: the string without its anchor, after the number of bytes ahead of that.
+    """
+
+    def sort(piece: pd.DataFrame) -> pd.DataFrame:
+        anchor, ahead, around = piece["anchor"].to_numpy(), piece["ahead"].tolist(), piece["around"].tolist()
+        found = repeated_strings(ahead, around, anchor.tolist())
+        rows: list[tuple[int, int, int, bytes | None]] = []
+        for i in np.flatnonzero((piece["n"] == 1).to_numpy() & np.array([f.any() for f in found])).tolist():
             edges = np.flatnonzero(np.diff(np.concatenate(([0], found[i].view(np.int8), [0]))))
-            rows += [(i, a, b) for a, b in zip(edges[::2].tolist(), edges[1::2].tolist())]
-        at = [r[0] for r in rows]
-        return pd.DataFrame({"anchor": some["anchor"].to_numpy()[at], "passage": some["passage"].to_numpy()[at], "from": [r[1] for r in rows], "to": [r[2] for r in rows]})
+            rows += [(i, a, b, None) for a, b in zip(edges[::2].tolist(), edges[1::2].tolist())]
+        seen = set()
+        for i in np.flatnonzero((anchor == anchor[0]) | (anchor == anchor[-1])).tolist():
+            for at in range(len(found[i])):
+                content = bytes([ahead[i] - at]) + around[i][at:at + SYMBOLS - 1]
+                if (anchor[i], content) not in seen:
+                    seen.add((anchor[i], content))
+                    rows.append((i, at, at + 1, content))
+        of = [r[0] for r in rows]
+        places = pd.DataFrame({"from": [r[1] for r in rows], "to": [r[2] for r in rows], "content": [r[3] for r in rows]})
+        return pd.concat([piece[["anchor", "passage", "n"]].iloc[of].reset_index(drop=True), places], axis=1)
 
     kept = None
     for batch in batches:
         batch = batch if kept is None else pd.concat([kept, batch], ignore_index=True)
-        symbols = batch["around"].str.len().cumsum().to_numpy() // SORTED
-        anchor = batch["anchor"].to_numpy()
-        ends = np.flatnonzero(anchor[1:] != anchor[:-1]) + 1
-        begin = 0
-        for end in ends.tolist():
-            if symbols[end] > symbols[begin]:
-                yield sort(batch.iloc[begin:end])
-                begin = end
-        kept = batch.iloc[begin:]
+        edges = [0, *(np.flatnonzero(np.diff(batch["around"].str.len().cumsum().to_numpy() // SORTED)) + 1).tolist()]
+        for begin, end in zip(edges, edges[1:]):
+            yield sort(batch.iloc[begin:end])
+        kept = batch.iloc[edges[-1]:]
     if kept is not None and len(kept):
         yield sort(kept)
 
@@ -178,22 +182,22 @@ def _repeats(found: DataFrame) -> DataFrame:
     """``anchor, passage, from, to``: the strings of each passage that occur more than once."""
     different = stage(found.groupBy("anchor", "ahead", "around").agg(F.count("*").alias("n")), "repeats-different")
     different = different.withColumn("passage", F.xxhash64("ahead", "around"))
-    meeting = stage(different.groupBy("anchor").agg(F.count("*").alias("meeting")).where("meeting > 1"), "repeats-meetings")
+    meeting = stage(different.groupBy("anchor").agg(F.count("*").alias("meeting")).where("meeting > 1").select("anchor"), "repeats-meetings")
     strings = F.octet_length("around") + (2 - SYMBOLS)
     whole = different.where("n > 1").select("anchor", "passage", F.lit(0).alias("from"), strings.alias("to"))
 
-    # Few passages meet others, so their bytes are picked out once for both ways of comparing them.
-    met = stage(different.join(meeting.hint("merge"), "anchor").select("anchor", "ahead", "around", "n", "passage", "meeting"), "repeats-met")
-    few = met.where(F.col("meeting") <= MEETING).drop("meeting")
-    few = few.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(_sort_meetings, "anchor long, passage long, from int, to int")
-
-    many = met.where(F.col("meeting") > MEETING)
-    many = many.select("anchor", "passage", "n", "ahead", "around", F.explode(F.sequence(F.lit(0), strings - 1)).alias("from"))
-    content = F.xxhash64(F.col("ahead") - F.col("from"), F.substring(F.col("around"), F.col("from") + 1, F.lit(SYMBOLS - 1)))
-    many = stage(many.select("anchor", "passage", "n", "from", content.alias("content")), "repeats-strings")
-    common = stage(many.groupBy("anchor", "content").agg(F.count("*").alias("passages")).where("passages > 1").drop("passages"), "repeats-common")
-    single = many.where("n = 1").join(common, ["anchor", "content"]).select("anchor", "passage", "from", (F.col("from") + 1).alias("to"))
-    return whole.union(few).union(single)
+    # Ranges are drawn from a sample of the rows, so those are written first.
+    met = stage(different.join(meeting.hint("merge"), "anchor").select("anchor", "ahead", "around", "n", "passage"), "repeats-met")
+    pieces = met.repartitionByRange("anchor", "passage").sortWithinPartitions("anchor", "passage")
+    pieces = pieces.mapInPandas(_sort_meetings, "anchor long, passage long, n long, from int, to int, content binary")
+    content = F.when(F.col("content").isNotNull(), F.xxhash64("content")).alias("content")
+    pieces = stage(pieces.select("anchor", "passage", "n", "from", "to", content), "repeats-pieces")
+    spans = ["anchor", "passage", "from", "to"]
+    strings_at_ends = pieces.where("content is not null")
+    common = strings_at_ends.groupBy("anchor", "content").agg(F.count("*").alias("pieces")).where("pieces > 1").drop("pieces")
+    # Strings of a passage that occurs several times are in ``whole``.
+    across = strings_at_ends.where("n = 1").join(common, ["anchor", "content"]).select(spans)
+    return whole.union(pieces.where("content is null").select(spans)).union(across)
 
 
 def _span(start: Column, end: Column) -> Column:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -35,22 +36,43 @@ def test_suffix_array_equals_sorting():
         assert suffix_array(text) == sorted(range(len(text)), key=lambda i: text[i:])
 
 
-def test_repeats_equal_brute_force(docs, monkeypatch):
-    texts = [(r.doc_id, (r.text or "").encode()) for r in docs.collect()]
-    seen: dict[bytes, int] = {}
-    for _, t in texts:
-        for i in range(len(t) - 199):
-            seen[t[i:i + 200]] = seen.get(t[i:i + 200], 0) + 1
-    expected = []
+def without_repeated_strings(rows: list[tuple]) -> list[tuple[str, int, str]]:
+    """Id, size and digest of the rest of each text, with every string of 200 bytes counted."""
+    texts = [(doc_id, (text or "").encode()) for doc_id, text in rows]
+    seen = Counter(t[i:i + 200] for _, t in texts for i in range(len(t) - 199))
+    out = []
     for doc_id, t in texts:
-        gone = {p for i in range(len(t) - 199) if seen[t[i:i + 200]] > 1 for p in range(i, i + 200)}
-        kept = bytes(b for i, b in enumerate(t) if i not in gone)
-        expected.append((str(doc_id), len(t), hashlib.sha256(kept).hexdigest()))
-    for meeting in (repeats.MEETING, 1):
-        # With 1, passages that meet are compared string by string, as around a very common line.
-        monkeypatch.setattr(repeats, "MEETING", meeting)
-        got = [(str(r.doc_id), r.n_bytes, r.kept_sha256) for r in repeats.remove_repeats(docs).collect()]
-        assert sorted(got) == sorted(expected)
+        gone = bytearray(len(t))
+        for i in range(len(t) - 199):
+            if seen[t[i:i + 200]] > 1:
+                gone[i:i + 200] = b"\1" * 200
+        out.append((str(doc_id), len(t), hashlib.sha256(bytes(b for b, g in zip(t, gone) if not g)).hexdigest()))
+    return sorted(out)
+
+
+def test_repeats_equal_brute_force(docs):
+    got = [(str(r.doc_id), r.n_bytes, r.kept_sha256) for r in repeats.remove_repeats(docs).collect()]
+    assert sorted(got) == without_repeated_strings([(r.doc_id, r.text) for r in docs.collect()])
+
+
+def test_repeats_around_a_common_line_and_in_long_texts(spark):
+    random.seed(4)
+    common = words(5, 60)[:175]
+    # Thousands of different surroundings of one line; some share just enough of them to repeat 200 bytes.
+    around = lambda: (words(random.randint(0, 10**9), 12)[:60], words(random.randint(0, 10**9), 12)[:60])
+    rows = []
+    for i in range(3000):
+        before, after = around()
+        rows.append((i, before + common + after))
+        if i % 50 == 0:
+            cut = random.randint(0, 26)
+            rows.append((10_000 + i, around()[0] + before[len(before) - cut:] + common + after[:25 - cut] + around()[1]))
+    # A text of several segments that repeats a passage across their borders.
+    long, shared = words(6, 40_000), words(7, 100)
+    rows += [(20_000, long[:65_400] + shared + long[65_400:]), (20_001, "x" + shared[50:]), (20_002, long[130_000:131_500])]
+    got = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((str(r.doc_id), r.n_bytes, r.kept_sha256) for r in got) == without_repeated_strings(rows)
+    assert sum(bool(r.spans) for r in got) > 60
 
 
 def test_near_duplicates_equal_all_pairs(spark, docs):
