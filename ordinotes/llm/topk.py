@@ -1,7 +1,7 @@
 """Exact top-k inner products by dual-tree search over cover trees.
 
 Queries and rows are each indexed by a cover tree: a node covers its vectors
-within a radius around one of them, and its children do so within half of it.  Two
+within a radius around one of them, and its children cover parts of them within smaller ones.  Two
 nodes are visited together.  No inner product between them can exceed
 
     <q, x> + |q| * rx + |x| * rq + rq * rx
@@ -24,25 +24,30 @@ from pyspark.sql.window import Window
 
 from ordinotes.llm.store import stage
 
-#: Vectors of a block of rows or queries, of a tree's leaf, of a part on average, and compared at once.
-BLOCK, LEAF, PART, TOGETHER = 8_192, 48, 16, 2_048
+#: Vectors of a block of rows or queries, of a leaf of rows or of queries, and compared first.
+BLOCK, LEAF, QUERY_LEAF, TOGETHER = 8_192, 48, 8, 512
+#: Most children of a node.
+CHILDREN = 16
+
+
+def _distances(vectors: np.ndarray, centre: int) -> np.ndarray:
+    return np.sqrt(((vectors - vectors[centre]) ** 2).sum(axis=1))
 
 
 class CoverTree:
     """A cover tree as arrays: node ``i`` covers ``members(i)`` within ``radius[i]`` around a centre.
 
-    Each child covers with half its parent's radius.  A node that would fall into parts
-    of fewer than ``PART`` vectors on average stays whole, and so does one with at most ``LEAF``.
+    Every node of more than ``leaf`` vectors is split, unless they are all equal.
     """
 
-    def __init__(self, vectors: np.ndarray) -> None:
+    def __init__(self, vectors: np.ndarray, leaf: int = LEAF) -> None:
         self.order = np.arange(len(vectors))
         nodes, radius, children = [(0, len(vectors))], [], []
         for start, stop in nodes:
             members = self.order[start:stop]
-            from_centre = np.sqrt(((vectors[members] - vectors[members[0]]) ** 2).sum(axis=1))
+            from_centre = _distances(vectors[members], 0)
             radius.append(float(from_centre.max()))
-            parts = self._split(vectors, members, radius[-1] / 2) if len(members) > LEAF and radius[-1] else []
+            parts = self._split(vectors[members], members, from_centre) if len(members) > leaf and radius[-1] else []
             children.append((len(nodes), len(nodes) + len(parts)))
             if parts:
                 self.order[start:stop] = np.concatenate(parts)
@@ -54,16 +59,20 @@ class CoverTree:
         self.norms = np.linalg.norm(self.centres, axis=1)
 
     @staticmethod
-    def _split(vectors: np.ndarray, left: np.ndarray, radius: float) -> list[np.ndarray]:
-        parts, most = [], len(left) // PART
-        while len(left):
-            if len(parts) == most:
-                return []
-            near = ((vectors[left] - vectors[left[0]]) ** 2).sum(axis=1) <= radius**2
-            near[0] = True
-            parts.append(left[near])
-            left = left[~near]
-        return parts
+    def _split(vectors: np.ndarray, members: np.ndarray, nearest: np.ndarray) -> list[np.ndarray]:
+        """Parts of a node around centres that lie far apart, each centre first in its part.
+
+        The vector farthest from all centres becomes the next, until all lie within half
+        the node's radius of one or there are ``CHILDREN`` centres.
+        """
+        centres, part, half = [0], np.zeros(len(members), dtype=np.int64), nearest.max() / 2
+        while len(centres) < CHILDREN and nearest.max() > half:
+            centres.append(int(nearest.argmax()))
+            distance = _distances(vectors, centres[-1])
+            closer = distance < nearest
+            part[closer], nearest = len(centres) - 1, np.minimum(nearest, distance)
+        inside = [np.flatnonzero(part == i) for i in range(len(centres))]
+        return [members[np.concatenate(([c], some[some != c]))] for c, some in zip(centres, inside)]
 
     def members(self, node: int) -> np.ndarray:
         return self.order[slice(*self.spans[node])]
@@ -83,9 +92,10 @@ class Search:
         self.found = np.full((len(queries), k), np.iinfo(np.int64).max)
         # Rows that share an id count once, so so many more may be needed to find k.
         self.depth = k * int(np.unique(row_ids, return_counts=True)[1].max())
+        self.compared = 0
 
     def run(self) -> None:
-        self.query_tree, self.row_tree = CoverTree(self.queries.astype(float)), CoverTree(self.rows.astype(float))
+        self.query_tree, self.row_tree = CoverTree(self.queries.astype(float), QUERY_LEAF), CoverTree(self.rows.astype(float))
         self.visit(0, np.array([0]))
 
     def promising(self, query: int, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -115,7 +125,8 @@ class Search:
             nodes, bound = self.promising(query, np.concatenate((nodes[~inner], x.below(nodes[inner]))))
             inner = x.children[nodes, 0] < x.children[nodes, 1]
         members = q.members(query)
-        sizes = np.cumsum(x.spans[nodes, 1] - x.spans[nodes, 0]) // TOGETHER
+        # The first rows set a worst score to beat; the further ones come in parts of twice the size each.
+        sizes = np.log2(1 + np.cumsum(x.spans[nodes, 1] - x.spans[nodes, 0]) / TOGETHER).astype(int)
         for part in np.split(np.arange(len(nodes)), np.flatnonzero(np.diff(sizes)) + 1) if len(nodes) else ():
             if bound[part[0]] < float(self.scores[members, -1].min()):
                 break
@@ -125,6 +136,7 @@ class Search:
 
     def compare(self, queries: np.ndarray, rows: np.ndarray) -> None:
         # Whole numbers below 2 ** 53 stay exact in floating point, which multiplies faster.
+        self.compared += len(queries) * len(rows)
         scores = (self.queries[queries] @ self.rows[rows].T).astype(np.int64)
         scores[self.row_ids[rows] == self.query_ids[queries][:, None]] = np.iinfo(np.int64).min
         least = self.scores[queries, -1]

@@ -154,6 +154,47 @@ def test_shards_are_balanced_and_numbered(docs, spark):
     assert len(sizes) == 8 and sizes.max() < 1.02 * sizes.mean()
 
 
+def test_every_group_goes_where_it_fits_best(spark, monkeypatch):
+    # The longest texts are placed first, the others in a task; of equal shares the lower hash goes first.
+    rows = [(i, " ".join(["x" * (1 + i % 7)] * (1 + i))) for i in range(300)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    placed = {r.doc_id: r for r in shards.assign_shards(table, shards=4, heavy=200).collect()}
+    totals = np.array([sum(r["size"] for r in placed.values()), sum(r.tokens for r in placed.values()), len(rows)])
+    share = {i: np.array([r["size"], r.tokens, 1]) / totals for i, r in placed.items()}
+    hashed = dict(table.select("doc_id", F.xxhash64("text")).collect())
+    residual = np.full((4, 3), 0.25)
+    for i in sorted(share, key=lambda i: (max(share[i]) <= 1 / 200, -max(share[i]), hashed[i])):
+        fit = residual @ (share[i] * shards.WEIGHTS)
+        assert fit[placed[i].shard] >= fit.max() - 1e-9
+        residual[placed[i].shard] -= share[i]
+    # Many parts, each placed by itself, stay balanced together, and equal texts stay together.
+    monkeypatch.setattr(shards, "PART_GROUPS", 50)
+    got = shards.assign_shards(table.union(table.selectExpr("doc_id + 1000", "text")), shards=4).toPandas()
+    sizes = got.groupby("shard")["size"].sum()
+    assert len(got) == 600 and len(sizes) == 4 and sizes.max() < 1.02 * sizes.mean()
+    shard = dict(zip(got["doc_id"], got["shard"]))
+    assert all(shard[i] == shard[i + 1000] for i in range(300))
+
+
+def test_cover_trees_skip_far_clusters():
+    random = np.random.default_rng(3)
+    centres = random.integers(-1000, 1000, (40, 16))
+    rows = (centres[random.integers(0, 40, 4000)] + random.integers(-20, 20, (4000, 16))).astype(float)
+    tree = topk.CoverTree(rows)
+    leaves = tree.spans[tree.children[:, 0] == tree.children[:, 1]]
+    assert (np.diff(leaves) <= topk.LEAF).all() and np.diff(leaves).sum() == len(rows)
+    for node in range(len(tree.spans)):
+        assert np.linalg.norm(rows[tree.members(node)] - tree.centres[node], axis=1).max() <= tree.radius[node] + 1e-6
+    ids = np.arange(4000)
+    search = topk.Search(ids[:400], rows[:400], ids, rows, 5)
+    search.run()
+    assert search.compared < 0.4 * 400 * 4000
+    scores = (rows[:400] @ rows.T).astype(int)
+    for q in range(400):
+        best = sorted((-s, i) for i, s in enumerate(scores[q].tolist()) if i != q)[:5]
+        assert list(zip((-search.scores[q]).tolist(), search.found[q].tolist())) == best
+
+
 def test_top_k_equals_brute_force(spark):
     random.seed(9)
     vectors = [[random.randint(-9, 9) for _ in range(3)] for _ in range(300)]
