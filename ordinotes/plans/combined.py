@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Collection, Iterator, Mapping
+from typing import TYPE_CHECKING
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ordinotes.functions.labels import note_of, sql_entry_columns
-from ordinotes.functions.text import fold_text
+from ordinotes.functions.text import fold
 from ordinotes.operators.entries import explode_lines, parse_entries
 from ordinotes.plans.loads import clean_lines
 from ordinotes.plans.notebooks import EXPLODE_LINES_SQL
@@ -15,11 +19,16 @@ from ordinotes.session import job_folder
 from ordinotes.sources import tables
 from ordinotes.sources.files import file_lines
 
+if TYPE_CHECKING:
+    import pyarrow as pa
+
 ENTRY_COLUMNS = ["source", "source_id", "line_no", "owner_id", "noted_at", "line", "label", "note", "ordinal"]
 #: The owner in a file's path, in plain decimal form.
 FILE_OWNER = r"^vault/(0|-?[1-9][0-9]*)/"
-#: Leading characters of a title by which notes that may hold it are found.
-LEAD = 4
+#: Parts into which the notes of an owner are dealt to look for titles.
+SHARES = 16
+#: Pairs of a note and a title after which a task passes them on.
+PAIRS = 10_000
 
 
 def latest_lines(deliveries: DataFrame) -> DataFrame:
@@ -82,26 +91,59 @@ lines AS (
 SELECT source, source_id, line_no, owner_id, noted_at, line, {sql_entry_columns('line')} FROM lines"""
 
 
+def titles_within(note: str, titles: Collection[str], lengths: Mapping[str, Collection[int]]) -> set[str]:
+    """Those of ``titles`` that ``note`` contains; ``lengths`` has how long the titles are, by their first character."""
+    pieces = (note[at : at + length] for at, first in enumerate(note) for length in lengths.get(first, ()))
+    return {piece for piece in pieces if piece in titles}
+
+
 def title_mentions(notes: DataFrame, titles: DataFrame) -> DataFrame:
     """Pairs of a note and a notebook of the same owner whose title the note contains.
 
     ``notes`` has ``owner_id, note`` and ``titles`` has ``owner_id, title, notebook_id``; the columns of both are
     returned.  Case, width and composition do not matter, nor do spaces around the title.  Titles without text match nothing.
 
-    A note can only hold a title whose first characters it holds.  Notes are therefore joined by their short
-    pieces, not with every title of their owner, and the pairs found are then compared in full.
+    Each note is shuffled once and read after the titles of its owner, which are looked up at every place of
+    the note.  The notes of an owner are dealt into ``SHARES``, each with a copy of the titles, so one who writes
+    much is spread over as many tasks.  A task holds the titles of one owner at a time and streams the notes.
     """
-    titles = titles.withColumn("_title", F.btrim(fold_text("title"), F.lit(" \t"))).where("_title != ''")
-    titles = titles.withColumn("_lead", F.left("_title", F.lit(LEAD)))
-    notes = notes.withColumn("_note", fold_text("note")).where("_note != ''")
-
-    def pieces(length: int) -> Column:
-        """Every piece of ``length`` characters; those at the end are shorter and repeat others."""
-        return F.transform(F.sequence(F.lit(1), F.length("_note")), lambda i: F.substring("_note", i, F.lit(length)))
-
-    leads = F.array_distinct(F.flatten(F.array(*map(pieces, range(1, LEAD + 1)))))
-    found = notes.withColumn("_lead", F.explode(leads)).join(titles, ["owner_id", "_lead"])
-    return found.where(F.contains("_note", "_title")).drop("_lead", "_note", "_title")
+    of_note, of_title = notes.columns, [c for c in titles.columns if c != "owner_id"]
+    shares = F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1)))
+    share = F.pmod(F.xxhash64(*of_note), F.lit(SHARES)).cast("int")
+    named = titles.where("owner_id IS NOT NULL AND title IS NOT NULL").withColumn("_share", shares)
+    noted = notes.where("owner_id IS NOT NULL AND note IS NOT NULL").withColumn("_share", share)
+    rows = named.unionByName(noted, allowMissingColumns=True).repartition("owner_id", "_share")
+
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import pyarrow as pa
+
+        now, held, lengths = None, {}, {}
+        for batch in batches:
+            def pairs(at: list[int], named: list[dict]) -> pa.RecordBatch:
+                columns = [batch[c].take(pa.array(at)) for c in of_note]
+                columns += [pa.array([n[c] for n in named], batch.schema.field(c).type) for c in of_title]
+                return pa.RecordBatch.from_arrays(columns, [*of_note, *of_title])
+
+            at, mentioned = [], []
+            for i, (owner, part, title, note) in enumerate(zip(*(batch[c].to_pylist() for c in ("owner_id", "_share", "title", "note")))):
+                if (owner, part) != now:
+                    now, held, lengths = (owner, part), {}, {}
+                if title is not None:
+                    if text := fold(title).strip(" \t"):
+                        held.setdefault(text, []).append({c: batch[c][i].as_py() for c in of_title})
+                        lengths.setdefault(text[0], set()).add(len(text))
+                elif held:
+                    for text in titles_within(fold(note), held, lengths):
+                        mentioned += held[text]
+                        at += [i] * len(held[text])
+                    if len(at) >= PAIRS:
+                        yield pairs(at, mentioned)
+                        at, mentioned = [], []
+            if at:
+                yield pairs(at, mentioned)
+
+    schema = T.StructType([*notes.schema, *(f for f in titles.schema if f.name != "owner_id")])
+    return rows.sortWithinPartitions("owner_id", "_share", F.isnull("title")).mapInArrow(found, schema)
 
 
 def notebook_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -44,6 +44,14 @@ def test_mentions_ignore_case_width_and_composition(spark):
     assert sorted((r.k, r.notebook_id, r.owner_id) for r in got) == want and len(want) == 7
 
 
+def test_a_long_note_is_not_copied_for_its_pieces(spark):
+    # Made up for the test: with a copy of itself for each of its pieces, this note would take some 100 GB.
+    note = "".join(map(chr, range(0x4E00, 0x9000))) * 10
+    notes = spark.createDataFrame([(1, 1, note), (2, 2, note)], "k long, owner_id long, note string")
+    titles = spark.createDataFrame([(10, 1, note[50_000:50_007]), (11, 1, note[7] * 2), (12, 3, note[3])], "notebook_id long, owner_id long, title string")
+    assert [(r.k, r.notebook_id) for r in combined.title_mentions(notes, titles).collect()] == [(1, 10)]
+
+
 @pytest.mark.parametrize("which", ["small", "odd"])
 def test_mentions_equal_all_pairs(spark, small_dir, odd_dir, which):
     d = small_dir if which == "small" else odd_dir
