@@ -14,7 +14,7 @@ from ordinotes.operators import audit as A
 from ordinotes.operators.entries import parse_entries
 from ordinotes.plans import feed, loads, vault
 from ordinotes.plans.vault import IncrementalLoader
-from ordinotes.sinks.files import export_files
+from ordinotes.sinks.files import export_files, write_partitions
 from ordinotes.sources import tables
 from ordinotes.sources.files import list_files, read_files, read_lines, unreadable_files
 from ordinotes.streaming import feed as S
@@ -260,6 +260,19 @@ def test_one_owner_is_read_from_its_folder(spark, small_dir, scratch_dir):
     assert loads.read_owner(spark, f"{scratch_dir}/owners", -5).count() == 0
 
 
+def test_partitions_are_replaced_and_keep_their_types(spark, scratch_dir):
+    folder = f"{scratch_dir}/by_key"
+    # Made up for the test: one key over several batches, one NULL.
+    rows = spark.range(25_000).selectExpr("if(id < 20000, 7, id % 50) AS k", "CAST(id AS int) AS n", "concat('第', id) AS s", "TIMESTAMP_NTZ'2025-01-01 00:00:00.000001' AS t")
+    rows = rows.union(spark.sql("SELECT CAST(NULL AS bigint), 1, CAST(NULL AS string), CAST(NULL AS timestamp_ntz)"))
+    for part in (rows, rows.where("k IS NULL OR k < 20")):
+        assert write_partitions(part, folder, "k") >= part.select("k").distinct().count()
+        back = spark.read.schema(part.schema).parquet(folder).select(*part.columns)
+        assert back.exceptAll(part).count() == 0 and back.count() == part.count()
+    assert os.path.exists(f"{folder}/_SUCCESS")
+    assert write_partitions(rows.limit(0), folder, "k") == 0 and spark.read.schema(rows.schema).parquet(folder).count() == 0
+
+
 def test_daily_entries_watermark_drops_late_lines(spark, scratch_dir):
     landing, out, cp = f"{scratch_dir}/landing", f"{scratch_dir}/days", f"{scratch_dir}/cp"
 
