@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from itertools import product
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,18 +19,22 @@ def entry_subtotals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Numbered entries and their notebooks by owner, month of writing and ordinal, with every subtotal.
 
     ``all_owners``, ``all_months`` and ``all_ordinals`` say which columns a row sums over.  Entries are
-    first counted per notebook.  These counts are summed for each level and notebook, then over the
-    notebooks, which counts each notebook once without holding the notebooks of a total in one task.
+    first counted per notebook.  Each level sums these counts for itself, per notebook and then over the notebooks.
+    That counts each notebook once, and a task holds notebooks of one level, never those of a whole total.
     """
     month = F.trunc("written_at", "month").alias("month")
     entries = feed_entries(spark, tables_dir, ["owner_id", "written_at", "ordinal"]).where("ordinal IS NOT NULL")
     counts = entries.groupBy("owner_id", month, "ordinal", "book_id").agg(F.count(F.lit(1)).alias("n"))
-    by = ["owner_id", "month", "ordinal"]
-    sets = [[F.col(c) for i, c in enumerate(by) if level >> i & 1] + [F.col("book_id")] for level in range(8)]
-    summed = [F.grouping(c).cast("boolean").alias(name) for c, name in zip(by, ("all_owners", "all_months", "all_ordinals"))]
-    books = counts.groupingSets(sets, *by, "book_id").agg(F.sum("n").alias("n"), *summed)
-    levels = ["all_owners", "all_months", "all_ordinals", *by]
-    return books.groupBy(*levels).agg(F.sum("n").alias("n_entries"), F.count(F.lit(1)).alias("n_books"))
+    by = {"owner_id": "all_owners", "month": "all_months", "ordinal": "all_ordinals"}
+
+    def totals(summed: tuple[bool, ...]) -> DataFrame:
+        told = [c for c, over in zip(by, summed) if not over]
+        books = counts.groupBy(*told, "book_id").agg(F.sum("n").alias("n")) if any(summed) else counts
+        levels = [F.lit(over).alias(name) for name, over in zip(by.values(), summed)]
+        values = [F.col(c) if c in told else F.lit(None).cast(counts.schema[c].dataType).alias(c) for c in by]
+        return books.groupBy(*levels, *values).agg(F.sum("n").alias("n_entries"), F.count(F.lit(1)).alias("n_books"))
+
+    return reduce(DataFrame.unionByName, map(totals, product((False, True), repeat=len(by))))
 
 
 ENTRY_SUBTOTALS_SQL = f"""

@@ -8,7 +8,7 @@ import random
 import pytest
 
 from ordinotes.plans.deliveries import month_starts, notebook_state_as_of
-from ordinotes.plans.habits import written_together
+from ordinotes.plans.habits import entry_subtotals, written_together
 
 START = datetime.datetime(2025, 3, 1)
 
@@ -40,3 +40,9 @@ def test_moments_do_not_depend_on_each_other(spark, small_dir):
     assert one.count() == every.where(every.as_of == months[6]).count()
     assert notebook_state_as_of(spark, small_dir, []).columns == every.columns
     assert notebook_state_as_of(spark, small_dir, []).count() == 0
+
+
+def test_subtotals_do_not_multiply_entries_in_a_task(spark, small_dir, capsys):
+    entry_subtotals(spark, small_dir).explain()
+    # Expand would give each task a copy of its notebooks for every level.
+    assert "Expand" not in capsys.readouterr().out
