@@ -113,16 +113,21 @@ def written_together(lines: DataFrame, within: int) -> DataFrame:
     Takes one row per line with ``book_id, owner_id, written_at``.  Time is cut into slots of that length.  Lines
     of one slot are always close enough.  In the slots beside it, another owner's last line before and first
     line after decide.  So a line meets one row for each owner near it, never that owner's lines.
+
+    Rows are dealt by notebook and slot into all of the session's shuffle partitions.  Left to adaptive
+    execution, these narrow rows would be merged into a few tasks with large hash tables.
     """
     if within < 1:
         raise ValueError("within must be at least one second")
     limit = within * 1_000_000
     micros = F.expr(f"timestampdiff(MICROSECOND, {EPOCH}, written_at)")
     timed = lines.where("written_at IS NOT NULL").select("book_id", "owner_id", "written_at", micros.alias("_us"))
-    timed = timed.withColumn("_slot", F.floor(F.col("_us") / limit))
+    parts = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    timed = timed.withColumn("_slot", F.floor(F.col("_us") / limit)).repartition(parts, "book_id", "_slot")
     ends = timed.groupBy("book_id", "_slot", "owner_id").agg(F.min("_us").alias("_first"), F.max("_us").alias("_last"))
     shifted = ends.select("book_id", F.col("owner_id").alias("_other"), "_slot", "_first", "_last", F.explode(F.array(*map(F.lit, (-1, 0, 1)))).alias("_to"))
-    near = shifted.groupBy("book_id", (F.col("_slot") + F.col("_to")).alias("_slot"), "_other").agg(
+    shifted = shifted.withColumn("_slot", F.col("_slot") + F.col("_to")).repartition(parts, "book_id", "_slot")
+    near = shifted.groupBy("book_id", "_slot", "_other").agg(
         F.max(F.when(F.col("_to") == 1, F.col("_last"))).alias("_before"),
         F.min(F.when(F.col("_to") == -1, F.col("_first"))).alias("_after"),
         F.max(F.col("_to") == 0).alias("_here"),

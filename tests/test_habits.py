@@ -46,3 +46,10 @@ def test_subtotals_do_not_multiply_entries_in_a_task(spark, small_dir, capsys):
     entry_subtotals(spark, small_dir).explain()
     # Expand would give each task a copy of its notebooks for every level.
     assert "Expand" not in capsys.readouterr().out
+
+
+def test_lines_written_together_are_not_merged_into_few_tasks(spark, capsys):
+    df = spark.createDataFrame([(1, 1, START), (1, 2, START)], "book_id long, owner_id long, written_at timestamp_ntz")
+    written_together(df, 100).explain()
+    # The lines, their ends, and the owners near them; adaptive execution leaves these shuffles as they are.
+    assert capsys.readouterr().out.count("REPARTITION_BY_NUM") == 3
