@@ -8,15 +8,15 @@ numbers are exact; it must fit in a task's memory, as small note files do.
 
 from __future__ import annotations
 
-import os
+import time
 from collections import deque
 from collections.abc import Iterator
-from urllib.parse import urlparse
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from ordinotes.filesystems import open_filesystem, qualified
 from ordinotes.functions.lines import split_lines, strip_bom
@@ -27,33 +27,6 @@ LISTED_FOLDERS = 256
 # Bytes of files handed to Spark at once.
 READ_BYTES = 16 << 20
 
-BINARY_FILE_SCHEMA = T.StructType(
-    [
-        T.StructField("path", T.StringType(), False),
-        T.StructField("modificationTime", T.TimestampType(), False),
-        T.StructField("length", T.LongType(), False),
-        T.StructField("content", T.BinaryType(), True),
-    ]
-)
-
-
-def folder_path(folder: str) -> str:
-    """Path component of a folder URI or local path, without a trailing slash."""
-    parsed = urlparse(folder)
-    if len(parsed.scheme) > 1:
-        path = parsed.path
-    else:
-        path = os.path.abspath(folder)
-    return path.rstrip("/") or "/"
-
-
-def relative_path(path: Column, folder: str) -> Column:
-    """``path`` (as listed by Spark) relative to ``folder``; NULL if outside it."""
-    root = folder_path(folder)
-    bare = F.regexp_replace(path, r"^[A-Za-z][A-Za-z0-9+.\-]*:(//[^/]*)?", "")
-    prefix = root + "/" if root != "/" else "/"
-    return F.when(F.startswith(bare, F.lit(prefix)), F.substring(bare, len(prefix) + 1, 1 << 30))
-
 
 def _folders(root: str) -> list[tuple[str, bool]]:
     """Folders that together hold every file below ``root``, each with whether to list all below it."""
@@ -92,10 +65,67 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     return folders.mapInPandas(found, LISTING_SCHEMA)
 
 
+class FolderListing(DataSource):
+    """Stream source that lists a folder anew for each micro-batch: the ``path`` of every file below it.
+
+    As in ``list_files``, the driver opens the upper folders only and executors list the files.
+    """
+
+    @classmethod
+    def name(cls) -> str:
+        return "folder_listing"
+
+    def schema(self) -> str:
+        return "path string"
+
+    def streamReader(self, schema) -> DataSourceStreamReader:
+        return _ListingReader(self.options["path"], int(self.options["tasks"]))
+
+
+class _ListingReader(DataSourceStreamReader):
+    """An offset is the time of a listing: each trigger has a new one, so each lists the folder."""
+
+    def __init__(self, root: str, tasks: int):
+        self.root = root
+        self.tasks = tasks
+
+    def initialOffset(self) -> dict:
+        return {"listed": 0}
+
+    def latestOffset(self) -> dict:
+        return {"listed": time.time_ns()}
+
+    def partitions(self, start: dict, end: dict) -> list[InputPartition]:
+        folders = _folders(self.root)
+        return [InputPartition(folders[i :: self.tasks]) for i in range(min(self.tasks, len(folders)))]
+
+    def read(self, partition: InputPartition) -> Iterator[tuple[str]]:
+        from pyarrow import fs
+
+        filesystem, base = open_filesystem(self.root)
+        for name, deep in partition.value:
+            for i in filesystem.get_file_info(fs.FileSelector(name, recursive=deep)):
+                if i.is_file:
+                    yield (i.path[len(base):].lstrip("/"),)
+
+
+def stream_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream of the ``path`` (relative) of every file below ``folder``, all of them again at each trigger."""
+    spark.dataSource.register(FolderListing)
+    tasks = spark.sparkContext.defaultParallelism
+    return spark.readStream.format(FolderListing.name()).option("tasks", tasks).load(qualified(spark, folder))
+
+
 def read_files(files: DataFrame, folder: str) -> DataFrame:
     """Add ``content``, the bytes of each listed file, to ``path, modification_time, length``."""
-    spark = files.sparkSession
-    root = qualified(spark, folder)
+    # A stated number of partitions: by their few bytes, the listed rows would be merged into one.
+    parts = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return add_content(files.select("path", "modification_time", "length").repartition(parts, "path"), folder)
+
+
+def add_content(files: DataFrame, folder: str) -> DataFrame:
+    """Add ``content``, the bytes of the file at each ``path`` below ``folder``, in the partitions that ``files`` has."""
+    root = qualified(files.sparkSession, folder)
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         filesystem, base = open_filesystem(root)
@@ -109,10 +139,7 @@ def read_files(files: DataFrame, folder: str) -> DataFrame:
                     yield batch.iloc[begin:at].assign(content=contents)
                     begin, held, contents = at, 0, []
 
-    # A stated number of partitions: by their few bytes, the listed rows would be merged into one.
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    listed = files.select("path", "modification_time", "length").repartition(parts, "path")
-    return listed.mapInPandas(read, f"{LISTING_SCHEMA}, content binary")
+    return files.mapInPandas(read, StructType([*files.schema.fields, StructField("content", BinaryType())]))
 
 
 def file_lines(files: DataFrame, content_col: str = "content") -> DataFrame:

@@ -7,6 +7,7 @@ import os
 import random
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from ordinotes.functions.labels import canonical_label
@@ -150,6 +151,42 @@ def test_stream_file_lines_restart_reads_each_file_once(spark, scratch_dir):
     assert got == [("1/a.txt", 1, "第一次 a"), ("1/a.txt", 2, "第二次 b"), ("2/b.txt", 1, "第一次 c")]
 
 
+def test_stream_file_lines_reads_every_name_and_keeps_no_listing_on_the_driver(spark, scratch_dir):
+    folder, out = f"{scratch_dir}/vault", f"{scratch_dir}/out"
+    for name in ("1/a.txt", "1/_b.txt", ".2/c d.txt"):
+        _write_file(f"{folder}/{name}", "第一次 a".encode(), 0)
+    _write_file(f"{folder}/1/empty.txt", b"", 0)
+    stream_file_lines(spark, folder, f"{out}/lines", f"{out}/cp").awaitTermination()
+    _write_file(f"{folder}/late.txt", "第一次 a".encode(), 0)
+    stream_file_lines(spark, folder, f"{out}/lines", f"{out}/cp").awaitTermination()
+    got = spark.read.parquet(f"{out}/lines")
+    assert _rows(got, ["path", "line_no"]) == [(".2/c d.txt", 1), ("1/_b.txt", 1), ("1/a.txt", 1), ("late.txt", 1)]
+    assert _rows(got, ["path", "line_no", "line"]) == _rows(read_lines(spark, folder), ["path", "line_no", "line"])
+    # The driver writes all of the checkpoint but the state.
+    logs = [f"{at}/{f}" for at, _, files in os.walk(f"{out}/cp") if "/cp/state" not in at for f in files]
+    assert logs
+    for log in logs:
+        with open(log, "rb") as f:
+            assert b".txt" not in f.read(), log
+
+
+@pytest.mark.parametrize("unfinished", [["cp/commits"], ["cp/commits", "lines/_spark_metadata"]])
+def test_stream_file_lines_goes_on_after_a_stop_within_a_batch(spark, scratch_dir, unfinished):
+    folder, out = f"{scratch_dir}/vault", f"{scratch_dir}/out"
+    for name in ("a.txt", "b.txt"):
+        _write_file(f"{folder}/{name}", "第一次 a\n第二次 b".encode(), 0)
+        stream_file_lines(spark, folder, f"{out}/lines", f"{out}/cp").awaitTermination()
+    # The second batch as a stop leaves it: its state is written, but not the logs that end it.
+    for log in unfinished:
+        os.remove(f"{out}/{log}/1")
+        os.remove(f"{out}/{log}/.1.crc")
+    _write_file(f"{folder}/c.txt", "第一次 c".encode(), 0)
+    for _ in range(2):  # the first run completes the batch, the second takes what is left
+        stream_file_lines(spark, folder, f"{out}/lines", f"{out}/cp").awaitTermination()
+    got = spark.read.parquet(f"{out}/lines")
+    assert _rows(got, ["path", "line_no"]) == [("a.txt", 1), ("a.txt", 2), ("b.txt", 1), ("b.txt", 2), ("c.txt", 1)]
+
+
 def _feed_rows():
     # Made-up deliveries: book 1 in order, book 2 out of order with a gap, copies of lines.
     return [
