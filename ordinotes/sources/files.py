note_files_incremental_load: list many small folders into one frame

Symptom: Loading a vault of many small folders used most of its CPU time in Python, in every run, also when nothing had changed.
Evidence: list_files made a pandas frame and an Arrow batch for each folder. On 38,000 files in 24,000 folders, that took 35 s of Python CPU per listing, and reading all the files took 1 s.
Fix: A task now gathers the files of its folders and hands them on 10,000 at a time. The folders listed and the rows are the same.
Effect: at 1 GB of input CPU 1997 -> 510 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 46 -> 10 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 10328 -> 2179 s, shuffle 2.16 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 3.88 -> 3.88 GB, longest task 287 -> 52 s, peak JVM execution memory of a task 271 -> 271 MB; with hot keys, at 1 GB of input CPU 1111 -> 880 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 26 -> 21 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import time
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +24,8 @@ from ordinotes.functions.lines import split_lines, strip_bom
 LISTING_SCHEMA = "path string, modification_time timestamp, length bigint"
 # Folders found on the driver before executors list the rest.
 LISTED_FOLDERS = 256
+# Files whose listing is handed to Spark at once.
+LISTED_FILES = 10_000
 # Bytes of files handed to Spark at once.
 READ_BYTES = 16 << 20
 
@@ -41,6 +43,27 @@ def _folders(root: str) -> list[tuple[str, bool]]:
     return opened + [(folder, True) for folder in waiting]
 
 
+def _listing(root: str, folders: Iterable[tuple[str, bool]]) -> Iterator[pd.DataFrame]:
+    """The files in ``folders`` of ``root``, those of many small folders in one frame."""
+    from pyarrow import fs
+
+    filesystem, base = open_filesystem(root)
+
+    def frame(files: list[fs.FileInfo]) -> pd.DataFrame:
+        times = pd.to_datetime([i.mtime_ns // 1000 for i in files], unit="us", utc=True)
+        paths = [i.path[len(base):].lstrip("/") for i in files]
+        return pd.DataFrame({"path": pd.Series(paths, dtype=object), "modification_time": times, "length": [i.size for i in files]})
+
+    files = []
+    for name, deep in folders:
+        files += [i for i in filesystem.get_file_info(fs.FileSelector(name, recursive=bool(deep))) if i.is_file]
+        if len(files) >= LISTED_FILES:
+            yield frame(files)
+            files = []
+    if files:
+        yield frame(files)
+
+
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every file below ``folder``, whatever its name or size: ``path`` (relative),
     ``modification_time`` and ``length``.
@@ -51,15 +74,7 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     root = qualified(spark, folder)
 
     def found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from pyarrow import fs
-
-        filesystem, base = open_filesystem(root)
-        for batch in batches:
-            for name, deep in zip(batch["folder"], batch["deep"]):
-                files = [i for i in filesystem.get_file_info(fs.FileSelector(name, recursive=bool(deep))) if i.is_file]
-                times = pd.to_datetime([i.mtime_ns // 1000 for i in files], unit="us", utc=True)
-                paths = [i.path[len(base):].lstrip("/") for i in files]
-                yield pd.DataFrame({"path": pd.Series(paths, dtype=object), "modification_time": times, "length": [i.size for i in files]})
+        return _listing(root, (row for batch in batches for row in zip(batch["folder"], batch["deep"])))
 
     folders = spark.createDataFrame(_folders(root), "folder string, deep boolean")
     return folders.mapInPandas(found, LISTING_SCHEMA)

@@ -16,6 +16,7 @@ from ordinotes.operators.entries import parse_entries
 from ordinotes.plans import feed, loads, vault
 from ordinotes.plans.vault import IncrementalLoader
 from ordinotes.sinks.files import export_files, write_partitions
+from ordinotes.sources import files as folders
 from ordinotes.sources import tables
 from ordinotes.sources.files import list_files, read_files, read_lines, unreadable_files
 from ordinotes.streaming import feed as S
@@ -100,6 +101,21 @@ def test_files_of_any_name_emptied_and_not_utf8(spark, scratch_dir):
     assert _rows(loader.current().where("line = 'x'"), ["path"]) == [(".c.txt",), ("_b.txt",), ("_old/d.txt",), ("e=1/f.txt",)]
 
 
+def test_files_of_many_small_folders_are_listed_together(scratch_dir, monkeypatch):
+    folder = f"{scratch_dir}/vault"
+    names = [f"{n}/2025/{n}.txt" for n in range(300)] + ["0/_b.txt", "top.txt"]
+    for name in names:
+        _write_file(f"{folder}/{name}", name.encode(), 1000.5)
+    os.makedirs(f"{folder}/empty")
+    frames = list(folders._listing(f"file:{folder}", folders._folders(f"file:{folder}")))
+    assert [len(f) for f in frames] == [302]
+    assert sorted(frames[0]["path"]) == sorted(names)
+    assert all(frames[0]["length"] == frames[0]["path"].str.len()) and {t.timestamp() for t in frames[0]["modification_time"]} == {1000.5}
+    monkeypatch.setattr(folders, "LISTED_FILES", 100)
+    assert max(len(f) for f in folders._listing(f"file:{folder}", folders._folders(f"file:{folder}"))) <= 101
+    assert list(folders._listing(f"file:{folder}", [(f"{folder}/empty", True)])) == []
+
+
 def test_profile_and_normalisation_survive_files_that_are_not_utf8(spark, scratch_dir):
     # Made up: GBK text with CRLF, as an old editor may have saved it, and a file with a mark only.
     contents = {"gbk.txt": "第一次 a\r\n第二次".encode("gbk"), "mark.txt": b"\xef\xbb\xbf", "good.txt": b"\xef\xbb\xbfa\r\nb\r"}
