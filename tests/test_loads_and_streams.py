@@ -304,6 +304,38 @@ def test_stream_audit_appended_lines_read_no_history_and_replay_is_harmless(spar
     assert _rows(S.audit_table(spark, base), ["book_id", *A.AUDIT_COLUMNS]) == want
 
 
+def test_stream_audit_reads_stored_first_lines_once_a_batch(spark, scratch_dir, monkeypatch):
+    # Made-up deliveries: the second batch has lines before those stored, the first also a lost notebook and line number.
+    stored = [(book, n, f"{canonical_label(n)} n", 5, T0) for book in (1, 2) for n in (4, 5, 6)]
+    stored += [(None, 2, "第三次 n", 5, T0), (3, None, "第二次 n", 5, T0), (3, 1, None, 5, T0)]
+    late = [(1, 1, "第五次 late", 5, T0), (2, 2, "第九次 late", 5, T0), (None, 1, "第四次 late", 5, T0), (3, 2, "第一次 n", 5, T0)]
+    landing, base = f"{scratch_dir}/landing", f"{scratch_dir}/state"
+    read = spark.sparkContext.accumulator(0)
+    earlier = S._earlier
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    def watched(spark, folder, batch_id):
+        held = earlier(spark, folder, batch_id)
+        return held.mapInArrow(counted, held.schema) if folder.endswith("/firsts") else held
+
+    monkeypatch.setattr(S, "_earlier", watched)
+    for chunk in (stored, late):
+        spark.createDataFrame(chunk, FEED).coalesce(1).write.mode("append").parquet(landing)
+        S.stream_audit_sequences(S.feed_stream(spark, landing), base, f"{base}/cp").awaitTermination()
+    assert read.value == 8
+    got = {r.book_id: tuple(r)[1:] for r in S.audit_table(spark, base).collect()}
+    assert got == {
+        1: (4, 0, 6, 3, 1, 1),
+        2: (4, 0, 9, 5, 0, 3),
+        3: (3, 1, 2, 0, 0, 0),
+        None: (2, 0, None, 0, 2, 0),
+    }
+
+
 def test_one_owner_is_read_from_its_folder(spark, small_dir, scratch_dir):
     entries = loads.write_entries_by_owner(spark, small_dir, f"{scratch_dir}/owners")
     owner = entries.where("owner_id is not null").first().owner_id
