@@ -239,6 +239,19 @@ def test_stream_ordinal_counts_match_batch(spark, scratch_dir):
     assert got == [(1, 2, 2), (2, 2, 2), (4, 1, 1), (5, 1, 1)]
 
 
+def test_stream_ordinal_counts_read_the_feed_once(spark, scratch_dir):
+    # Made-up deliveries with lost texts, notebooks and line numbers, and copies whose text differs from the first.
+    first = [(1, 1, "plain", 5, T0), (1, 2, None, 5, T0), (None, 1, "第一次 a", 5, T0), (2, None, "第一次 a", 5, T0), (2, 1, "第二次 b", 5, T0)]
+    later = [(1, 1, "第三次 c", 5, T0), (1, 2, "第二次 b", 5, T0), (None, 1, "第一次 a", 5, T0), (2, None, "第一次 a", 5, T0), (2, 2, "第二次 c", 5, T0)]
+    landing, base = f"{scratch_dir}/landing", f"{scratch_dir}/state"
+    for rows in (first, later):
+        spark.createDataFrame(rows, FEED).coalesce(1).write.mode("append").parquet(landing)
+        query = S.stream_ordinal_counts(S.feed_stream(spark, landing), base, f"{base}/cp")
+        query.awaitTermination()
+        assert sum(p["numInputRows"] for p in query.recentProgress) == 5
+    assert _rows(S.ordinal_counts_table(spark, base), ["ordinal", "n_lines", "n_books"]) == [(1, 2, 2), (2, 2, 2), (3, 0, 1)]
+
+
 def test_stream_audit_matches_batch(spark, scratch_dir):
     base, rows = _stream_run(spark, scratch_dir, lambda s, b: S.stream_audit_sequences(s, b, f"{b}/cp"))
     got = _rows(S.audit_table(spark, base), ["book_id", *A.AUDIT_COLUMNS])
